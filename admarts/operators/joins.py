@@ -1,0 +1,51 @@
+"""Joins against a table that holds one row per key, split around hot keys.
+
+Event and impression feeds are skewed: one user id can carry a large share
+of all rows.  A plain shuffle join would send that key to one task.  Here
+the keys holding at least ``hot_share`` of the rows are found first (at most
+``1 / hot_share`` of them, a proven bound), their rows take a broadcast join
+against just those keys' lookup rows, and all other rows take an ordinary
+shuffle join.  Adaptive execution can still split what is left.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Keys holding at least this share of the big side's rows are joined by broadcast.
+HOT_SHARE = 0.001
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Non-NULL key values holding at least ``share`` of the rows (at most 1/share)."""
+    total = df.count()
+    if total == 0:
+        return []
+    threshold = max(2, int(total * share))
+    rows = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .count()
+        .where(F.col("count") >= threshold)
+        .select(key)
+        .collect()
+    )
+    return [r[0] for r in rows]
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: list | None = None) -> DataFrame:
+    """Join ``big`` to ``lookup`` (unique on ``key``) with hot keys broadcast.
+
+    ``how`` is ``inner``, ``left`` or ``left_anti``.  NULL keys never match.
+    Pass ``hot`` to reuse a hot-key list computed once for several joins.
+    """
+    if hot is None:
+        hot = hot_keys(big, key)
+    if not hot:
+        return big.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_lookup = lookup.where(is_hot)
+    cold = big.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, how)
+    warm = big.where(is_hot).join(F.broadcast(hot_lookup), key, how)
+    return cold.unionByName(warm)
