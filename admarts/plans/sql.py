@@ -100,3 +100,49 @@ def mart_sql(survivors: str, dim: str, dim_select: str | None = None) -> str:
     FROM {survivors} s LEFT JOIN pu ON s.uid = pu.uid
     GROUP BY s.reg_date, {dim_select}
     """
+
+
+def run_metrics_sql(dates: list[str] | None) -> str:
+    """SQL of the fifteen run metrics for ALL (``dates`` None) or for each date."""
+    if dates is None:
+        label, where, labels = "'ALL'", "TRUE", "SELECT 'ALL' AS lab"
+    else:
+        label = "strftime(reg_date, '%Y-%m-%d')"
+        where = "reg_date IN (" + ", ".join(f"DATE '{d}'" for d in dates) + ")"
+        labels = " UNION ALL ".join(f"SELECT '{d}' AS lab" for d in dates)
+    names = (
+        "impressions_input_rows, events_input_rows, total_duplicated_impression_uids, "
+        "total_deduplicated_impression_rows, total_orphan_events, duplicated_event_pairs, "
+        "impressions_silver_rows_for_process_date, events_for_proccesed_date, "
+        "duplicated_impression_uids_for_process_date, duplicated_impression_rows_for_process_date, "
+        "duplicated_event_pair_groups_for_process_date, orphan_event_rows_for_process_date, "
+        "mart_by_mm_dma_rows, mart_by_site_id_rows, mart_by_hardware_rows"
+    )
+    return f"""
+WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_EVENTS_CTE},
+sc AS (SELECT {CLEAN_COLS}, CAST({SCORE_SQL} AS INTEGER) AS _quality_score, {label} AS lab FROM ci WHERE {where}),
+rk AS (SELECT *, row_number() OVER (PARTITION BY lab, uid ORDER BY {RANK_ORDER_SQL}) AS r FROM sc),
+sv AS (SELECT * FROM rk WHERE r = 1),
+att AS (SELECT sv.lab, e.uid, e.tag FROM ce e JOIN sv ON e.uid = sv.uid),
+labs AS ({labels}),
+m AS (
+  SELECT labs.lab,
+    (SELECT count(*) FROM impressions) AS impressions_input_rows,
+    (SELECT count(*) FROM tag_events) AS events_input_rows,
+    (SELECT count(*) FROM (SELECT uid FROM impressions GROUP BY uid HAVING count(*) > 1)) AS total_duplicated_impression_uids,
+    (SELECT coalesce(sum(c - 1), 0) FROM (SELECT count(*) AS c FROM impressions GROUP BY uid)) AS total_deduplicated_impression_rows,
+    (SELECT count(*) FROM ce WHERE uid IS NULL OR uid NOT IN (SELECT uid FROM impressions WHERE uid IS NOT NULL)) AS total_orphan_events,
+    (SELECT count(*) FROM (SELECT 1 FROM ce GROUP BY uid, tag HAVING count(*) > 1)) AS duplicated_event_pairs,
+    (SELECT count(*) FROM sv WHERE sv.lab = labs.lab) AS impressions_silver_rows_for_process_date,
+    (SELECT count(*) FROM att WHERE att.lab = labs.lab) AS events_for_proccesed_date,
+    (SELECT count(*) FROM (SELECT 1 FROM sc WHERE sc.lab = labs.lab GROUP BY uid HAVING count(*) > 1)) AS duplicated_impression_uids_for_process_date,
+    (SELECT count(*) FROM rk WHERE rk.lab = labs.lab AND r > 1) AS duplicated_impression_rows_for_process_date,
+    (SELECT count(*) FROM (SELECT 1 FROM att WHERE att.lab = labs.lab GROUP BY uid, tag HAVING count(*) > 1)) AS duplicated_event_pair_groups_for_process_date,
+    0 AS orphan_event_rows_for_process_date,
+    (SELECT count(*) FROM (SELECT DISTINCT reg_date, mm_dma FROM sv WHERE sv.lab = labs.lab)) AS mart_by_mm_dma_rows,
+    (SELECT count(*) FROM (SELECT DISTINCT reg_date, site_id FROM sv WHERE sv.lab = labs.lab)) AS mart_by_site_id_rows,
+    (SELECT count(*) FROM (SELECT DISTINCT reg_date, hardware FROM sv WHERE sv.lab = labs.lab)) AS mart_by_hardware_rows
+  FROM labs)
+SELECT lab AS process_date, metric_name, CAST(v AS VARCHAR) AS metric_value
+FROM (SELECT lab, {", ".join(f"CAST({n} AS BIGINT) AS {n}" for n in names.split(", "))} FROM m)
+UNPIVOT (v FOR metric_name IN ({names}))"""
