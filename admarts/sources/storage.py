@@ -165,5 +165,8 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        # Only an unquoted empty field is NULL; a quoted "" stays an empty string.
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .csv(path)
     )
