@@ -73,7 +73,7 @@ def test_export_skips_missing_and_honours_limit(spark, tmp_root):
     df = df.withColumn("reg_date", F.to_date(F.lit("2021-07-21")))
     df.write.parquet(f"{tmp_root}/t")
     export_csv(spark, f"{tmp_root}/t", f"{tmp_root}/out", schema)
-    got = sorted(r["v"] or "<null>" for r in read_csv_text(spark, f"{tmp_root}/out", ["reg_date", "v"]).collect())
+    got = sorted("<null>" if r["v"] is None else r["v"] for r in read_csv_text(spark, f"{tmp_root}/out", ["reg_date", "v"]).collect())
     assert got == ["", " a ", "<null>", 'q"x']
     export_csv(spark, f"{tmp_root}/t", f"{tmp_root}/out2", schema, limit=2)
     assert read_csv_text(spark, f"{tmp_root}/out2", ["reg_date", "v"]).count() == 2
