@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from admarts import preset
 from admarts.operators.clean import with_score
+from admarts.session import work_dir
 
 SCORE = "_quality_score"
 RANK = "_dedup_rank"
@@ -104,7 +105,7 @@ def ranked_rows(
     2. range-partition on (key, order) so a hot key is spread over many
        partitions, and sort within each;
     3. per partition, count rows of the same key before each row (pandas over
-       Arrow batches, in order);
+       Arrow batches, in order), written once to the shared folder;
     4. keys crossing a partition boundary are at most one per boundary, so
        their offsets form a table of at most twice the partition count, which
        is broadcast back;
@@ -130,7 +131,11 @@ def ranked_rows(
         .sortWithinPartitions(*orders)
     )
     out_schema = T.StructType(spread.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    positioned = spread.mapInPandas(_local_positions, out_schema).checkpoint(eager=True)
+    # Materialized once as a table in the shared folder: later steps read it
+    # three times, and a checkpoint would compute the sort a second time.
+    path = work_dir(spark, "ranked")
+    spread.mapInPandas(_local_positions, out_schema).write.parquet(path)
+    positioned = spark.read.parquet(path)
 
     key_order = [e for k in keys for e in (F.col(k).isNotNull(), F.col(k))]
     edges = positioned.groupBy("_part").agg(F.max(F.struct(*key_order, F.col("_gk"))).alias("_last"))

@@ -52,13 +52,20 @@ def _mart_aggs(tags: Sequence[str]):
     ]
 
 
-def build_mart(survivors: DataFrame, events: DataFrame, dimension: str, tags: Sequence[str] = preset.TAGS) -> DataFrame:
+def build_mart(
+    survivors: DataFrame,
+    events: DataFrame,
+    dimension: str,
+    tags: Sequence[str] = preset.TAGS,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """One row per (reg_date, dimension) holding a survivor; NULL is a group of its own.
 
     ``impression_count`` counts survivors with a non-NULL uid; tag columns
-    count attributed events of that tag, 0 when there are none.
+    count attributed events of that tag, 0 when there are none.  Pass
+    ``counts`` (from :func:`tag_counts_per_uid`) to share them between marts.
     """
-    counts = tag_counts_per_uid(events, tags)
+    counts = tag_counts_per_uid(events, tags) if counts is None else counts
     joined = survivors.select("uid", DATE, dimension).join(counts, "uid", "left")
     return joined.groupBy(DATE, dimension).agg(*_mart_aggs(tags))
 

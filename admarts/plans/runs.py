@@ -31,7 +31,7 @@ from admarts import preset
 from admarts.operators.clean import clean_events, clean_impressions
 from admarts.operators.dedup import RANK, SCORE, ranked_rows, survivors
 from admarts.operators.joins import hot_keys, lookup_join
-from admarts.operators.marts import build_mart
+from admarts.operators.marts import build_mart, tag_counts_per_uid
 from admarts.operators.quality import (
     METRICS_SCHEMA,
     RUN_METRIC_NAMES,
@@ -263,12 +263,16 @@ def run_job(
 
     # Gold marts, from the stored survivors and the cleaned events.
     mart_counts = {}
+    # Tag counts per uid are shared by the marts; kept for the run only.
+    per_uid = tag_counts_per_uid(ce).persist()
     for mart, dim in preset.MART_DEFINITIONS.items():
-        mart_df = build_mart(stored_surv, ce, dim)
+        mart_df = build_mart(stored_surv, ce, dim, counts=per_uid)
         observed = replace_partitions(mart_df, layout.gold(mart), "reg_date", owned_dates, _label_counts(scope))
         mart_counts[mart] = _counts(observed, labels)
         writes.tick(layout.gold(mart))
 
+    per_uid.unpersist()
+
     # Quality tables under process_date.
     def quality(name: str, df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
         stamped = df.withColumn("process_date", label).select(*columns, "process_date")
