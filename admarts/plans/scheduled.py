@@ -51,7 +51,10 @@ from admarts.sources import landing
 from admarts.sources.storage import export_csv, read_csv_text, read_parquet, replace_partitions, write_parquet
 
 
-from admarts.plans.sql import run_metrics_sql
+from admarts.plans.cleaning import CLEAN_IMPRESSIONS_SQL
+from admarts.plans.marts import MART_BY_HARDWARE_SQL
+from admarts.plans.sql import CLEAN_IMPRESSIONS_CTE, run_metrics_sql
+from admarts.plans.survivors import DEDUP_SURVIVORS_SQL
 
 RUN_METRICS_SQL = run_metrics_sql(None)
 ALL_DATES_RUN_SQL = RUN_METRICS_SQL
@@ -68,6 +71,35 @@ SELECT request_id, process_date,
 FROM run_requests"""
 
 
+_REQUESTED_DATES = f"""SELECT DISTINCT scope AS lab FROM ({REQUEST_VALIDATION_SQL}) WHERE valid AND scope <> 'ALL'"""
+RUN_REQUEST_REPLAY_SQL = f"""
+SELECT * FROM ({run_metrics_sql(None)})
+WHERE EXISTS (SELECT 1 FROM run_requests WHERE process_date IS NULL)
+UNION ALL
+SELECT * FROM ({run_metrics_sql(None, _REQUESTED_DATES)})"""
+_CLEAN_TEXT = (
+    "reg_time, uid, CAST(fc_imp_chk AS VARCHAR) AS fc_imp_chk, CAST(fc_time_chk AS VARCHAR) AS fc_time_chk, "
+    "CAST(utmtr AS VARCHAR) AS utmtr, CAST(mm_dma AS VARCHAR) AS mm_dma, osName, model, hardware, site_id, "
+    "strftime(reg_time_ts, '%Y-%m-%d %H:%M:%S') AS reg_time_ts, strftime(reg_date, '%Y-%m-%d') AS reg_date"
+)
+PARQUET_SINK_SQL = CLEAN_IMPRESSIONS_SQL
+PARQUET_SCAN_SQL = DEDUP_SURVIVORS_SQL
+SILVER_CSV_EXPORT_SQL = f"SELECT {_CLEAN_TEXT} FROM ({DEDUP_SURVIVORS_SQL})"
+MARTS_SINK_SQL = (
+    "SELECT hardware, impression_count, fclick, registration, vcontent, vlead, vregistration, vsignup, reg_date "
+    f"FROM ({MART_BY_HARDWARE_SQL})"
+)
+CSV_EXPORT_SQL = (
+    "SELECT strftime(reg_date, '%Y-%m-%d') AS reg_date, hardware, "
+    + ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in ("impression_count",) + preset.TAGS)
+    + f" FROM ({MART_BY_HARDWARE_SQL})"
+)
+PARTITION_OVERWRITE_SQL = f"""
+WITH {CLEAN_IMPRESSIONS_CTE}
+SELECT uid, CAST(count(*) AS BIGINT) AS impression_count, '2021-07-27' AS process_date
+FROM ci WHERE reg_date = DATE '2021-07-27' GROUP BY uid HAVING count(*) > 1"""
+
+
 def _layout(spark: SparkSession, name: str) -> Layout:
     return Layout(work_dir(spark, name))
 

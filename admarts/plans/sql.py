@@ -102,9 +102,16 @@ def mart_sql(survivors: str, dim: str, dim_select: str | None = None) -> str:
     """
 
 
-def run_metrics_sql(dates: list[str] | None) -> str:
-    """SQL of the fifteen run metrics for ALL (``dates`` None) or for each date."""
-    if dates is None:
+def run_metrics_sql(dates: list[str] | None, dates_sql: str | None = None) -> str:
+    """SQL of the fifteen run metrics for ALL (``dates`` None) or for each date.
+
+    ``dates_sql`` may instead give a query returning the dates (column ``lab``).
+    """
+    if dates_sql is not None:
+        label = "strftime(reg_date, '%Y-%m-%d')"
+        where = f"strftime(reg_date, '%Y-%m-%d') IN (SELECT lab FROM ({dates_sql}))"
+        labels = dates_sql
+    elif dates is None:
         label, where, labels = "'ALL'", "TRUE", "SELECT 'ALL' AS lab"
     else:
         label = "strftime(reg_date, '%Y-%m-%d')"
