@@ -1,4 +1,4 @@
-"""Audits: table contracts, duplicate keys and pairs, orphans, NULL profile, metrics."""
+"""Audits: required columns, duplicate keys and pairs, orphans, NULL profile, metrics."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared with DuckDB over the same small tables."""
+"""Every job with its own SQL statement, compared with DuckDB over the same small tables."""
 
 import datetime as dt
 import math
@@ -78,7 +78,7 @@ def duck(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, data_root, name):
+def test_job_matches_its_sql(spark, duck, data_root, name):
     job, sql = CASES[name]
     df = job(spark, f"{data_root}/odd")
     ref = duck.sql(sql)
