@@ -98,7 +98,7 @@ def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from rows arrived before the cut-off, then rebuild only the dates later rows change."""
     layout = Layout(work_dir(spark, "incremental"))
     imp, ev = raw_impressions(spark, data_dir), raw_events(spark, data_dir)
-    cutoff = F.lit(REFRESH_CUTOFF).cast("timestamp")
+    cutoff = F.to_timestamp(F.lit(REFRESH_CUTOFF + "+00:00"), "yyyy-MM-dd HH:mm:ssxxx")
     early_imp, early_ev = imp.where(F.col("arrived_at") < cutoff), ev.where(F.col("arrived_at") < cutoff)
     backfill(spark, layout, early_imp, early_ev, preset.SCHEDULE_START, preset.SCHEDULE_END)
     late_imp, late_ev = imp.where(F.col("arrived_at") >= cutoff), ev.where(F.col("arrived_at") >= cutoff)
