@@ -11,8 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admarts.llm import byte_bpe, exact_dedup, language_id, mixing, token_files
-from admarts.llm.tables import documents, held_out
+from admarts.llm import (
+    byte_bpe,
+    exact_dedup,
+    fingerprints,
+    jaccard_join,
+    language_id,
+    mixing,
+    personal_data,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
+from admarts.llm.tables import documents, held_out, labels
 from admarts.session import work_dir
 
 # Closes each document in the token files.
@@ -23,6 +34,43 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every text is, by a model learned from the documents not held out."""
+    docs, known = documents(spark, data_dir), labels(spark, data_dir)
+    test = held_out(F.col("doc_id"))
+    model = toxicity.learn(docs.where(~test), known.where(~test))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", test.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's fingerprint, compared with those of an edited version and of the next document."""
+    return fingerprints.compare_edits(documents(spark, data_dir))
+
+
+def personal_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The e-mail and IP addresses, card and phone numbers in every text: counts, and spans as ``kind:start:end``."""
+    docs = documents(spark, data_dir)
+    found = personal_data.find_personal_data(docs.select("doc_id", "text"), personal_data.learn_weights(docs))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    name = lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])
+    listed = lambda column: F.array_join(F.transform(column, name), ",")
+    count = lambda i: F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long")
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of words of every text, of those removed as repeats, and a digest of the words kept."""
+    kept = substring_dedup.remove_repeats(documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of texts whose sets of three-word shingles overlap by 90 % or more of their union."""
+    return jaccard_join.similar_groups(documents(spark, data_dir), jaccard_join.Rule(words=3, percent=90))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of every group of texts that differ in white space only."""
     return exact_dedup.exact_groups(documents(spark, data_dir))
