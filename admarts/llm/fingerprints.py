@@ -77,23 +77,21 @@ def as_text(samples: Column) -> Column:
 def next_lower(ids: DataFrame, key: str) -> DataFrame:
     """Each distinct id with the next lower one (``following``); the lowest is followed by the highest.
 
-    Ids are compared within ranges of 65,536 numbers, so a group has no more
-    rows than that; ranges are then neighbours in wider ranges, and so on.
+    Ids are compared within ranges of 4,096 numbers, so a group has hardly
+    more rows than that; ranges are then neighbours in wider ranges, and so on.
     """
     level = ids.where(F.col(key).isNotNull()).select(F.col(key).alias("part")).distinct()
     level = level.select("part", F.col("part").alias("low"), F.col("part").alias("high"))
     found = []
     while True:
         level = stored(level, "id-ranges")
-        wide = F.shiftright("part", 16)
+        # The range below zero joins the one above, so that all ranges meet in the end.
+        wide = F.when(F.col("part") == -1, F.lit(0)).otherwise(F.shiftright("part", 12))
         lower = F.lag("high").over(W.partitionBy(wide).orderBy("part"))
         found.append(level.select(F.col("low").alias(key), lower.alias("following")).where("following is not null"))
         if len(level.limit(2).collect()) < 2:
             break
         level = level.groupBy(wide.alias("part")).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        if len(found) == 5:
-            # Above four steps only the sign of the ids is left.
-            level = level.groupBy(F.lit(0).alias("part")).agg(F.min("low").alias("low"), F.max("high").alias("high"))
     pairs = level.select(F.col("low").alias(key), F.col("high").alias("following"))
     for part in found:
         pairs = pairs.unionByName(part)

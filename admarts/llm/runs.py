@@ -56,7 +56,9 @@ def later_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 
         def marked(table, mark: int) -> Iterator[pa.RecordBatch]:
             marks = pa.array(np.full(table.num_rows, mark), pa.int32())
-            yield pa.RecordBatch.from_arrays([table.column(c) for c in names] + [marks], [*names, "mark"])
+            # Only the rows that settle a border need their key later.
+            keys = pa.array(np.zeros(table.num_rows, np.int64)) if mark == inner else table.column(key)
+            yield pa.RecordBatch.from_arrays([keys, *(table.column(c) for c in order), marks], [*names, "mark"])
 
         for batch in batches:
             if not batch.num_rows:
