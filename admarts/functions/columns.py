@@ -60,11 +60,11 @@ def normalize_site(c: Column | str) -> Column:
     return F.regexp_replace(F.lower(plain_trim(c)), r"^www\.", "")
 
 
-def parse_time(c: Column | str) -> tuple[Column, Column]:
+def parse_time(c: Column | str, strict: bool = False) -> tuple[Column, Column]:
     """Parse ``yyyy-MM-dd HH:mm:ss`` read in UTC into (timestamp, date).
 
     Only a whole value of exactly that shape naming a real date and time
-    parses; anything else gives NULL in both.  The offset is spelled out so
+    parses; anything else gives NULL in both or, if ``strict``, ends the query.  The offset is spelled out so
     the instant does not depend on the session time zone, and the date is the
     date of the text.
     """
@@ -74,6 +74,9 @@ def parse_time(c: Column | str) -> tuple[Column, Column]:
         shaped,
         F.try_to_timestamp(F.concat(c, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssxxx")),
     )
+    if strict:
+        malformed = F.raise_error(F.concat(F.lit("not a time: "), c)).cast("timestamp")
+        ts = F.when(c.isNotNull() & ts.isNull(), malformed).otherwise(ts)
     day = F.when(ts.isNotNull(), F.substring(c, 1, 10).cast("date"))
     return ts, day
 
@@ -85,18 +88,17 @@ def parse_date_text(c: Column | str) -> Column:
 
 
 def is_filled(c: Column | str) -> Column:
-    """True when not NULL and its trimmed, lower-cased text is no placeholder.
+    """True when a value says something: never NULL itself.
 
-    Never NULL; ``0`` and ``-1`` count as filled.
+    Only text can be a placeholder; any number or time counts.  The type is
+    known when the query is planned, so other columns pay for no text test.
     """
     c = _col(c)
-    text = F.lower(plain_trim(c.cast("string")))
-    return c.isNotNull() & ~text.isin(*UNFILLED_VALUES)
+    placeholder = F.lower(plain_trim(c.cast("string"))).isin(*UNFILLED_VALUES)
+    return F.when(F.typeof(c) == "string", F.coalesce(~placeholder, F.lit(False))).otherwise(c.isNotNull())
 
 
 def completeness_score(columns: Iterable[Column | str]) -> Column:
     """Number of filled values among ``columns`` (an int; 0 for none)."""
-    score = F.lit(0)
-    for c in columns:
-        score = score + is_filled(c).cast("int")
-    return score.cast("int")
+    filled = [F.when(is_filled(c), F.lit(1)) for c in columns]
+    return F.size(F.array_compact(F.array(*filled))) if filled else F.lit(0)

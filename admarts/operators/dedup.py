@@ -12,10 +12,10 @@ small table of per-partition offsets for the keys that cross a boundary.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,22 +68,25 @@ def survivors(
     return grouped.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in columns])
 
 
-def _local_positions(batches):
-    """Per sorted partition: rows of the same key before each chunk row."""
-    carry_key, carry_total = None, 0
-    for pdf in batches:
-        if pdf.empty:
-            yield pdf.assign(_local=pd.Series(dtype="int64"))
+def _local_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per sorted partition: rows of the same key before each chunk row.
+
+    Only the key and the count are looked at; all other columns pass through
+    as Arrow holds them, so every timestamp survives.
+    """
+    last_key, last_total = None, 0
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        keys = pdf["_gk"]
-        n = pdf["_n"].astype("int64")
-        run = keys.ne(keys.shift()).cumsum()
-        before = (n.groupby(run).cumsum() - n).to_numpy()
-        if carry_key is not None and keys.iloc[0] == carry_key:
-            before = before + np.where(run.to_numpy() == run.iloc[0], carry_total, 0)
-        carry_key = keys.iloc[-1]
-        carry_total = int(before[-1] + n.iloc[-1])
-        yield pdf.assign(_local=before.astype("int64"))
+        keys = batch.column("_gk").dictionary_encode()
+        codes, n = keys.indices.to_numpy(), batch.column("_n").to_numpy().astype(np.int64)
+        new = np.append(True, codes[1:] != codes[:-1])
+        total = np.cumsum(n) - n
+        before = total - np.maximum.accumulate(np.where(new, total, 0))
+        if keys[0].as_py() == last_key:
+            before[np.cumsum(new) == 1] += last_total
+        last_key, last_total = keys[-1].as_py(), int(before[-1] + n[-1])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(before)], [*batch.schema.names, "_local"])
 
 
 def ranked_rows(
@@ -104,8 +107,8 @@ def ranked_rows(
        then cut counts into chunks of at most ``COPY_CHUNK_ROWS``;
     2. range-partition on (key, order) so a hot key is spread over many
        partitions, and sort within each;
-    3. per partition, count rows of the same key before each row (pandas over
-       Arrow batches, in order), written once to the shared folder;
+    3. per partition, count rows of the same key before each row (over Arrow
+       batches, in order), written once to the shared folder;
     4. keys crossing a partition boundary are at most one per boundary, so
        their offsets form a table of at most twice the partition count, which
        is broadcast back;
@@ -134,7 +137,7 @@ def ranked_rows(
     # Materialized once as a table in the shared folder: later steps read it
     # three times, and a checkpoint would compute the sort a second time.
     path = work_dir(spark, "ranked")
-    spread.mapInPandas(_local_positions, out_schema).write.parquet(path)
+    spread.mapInArrow(_local_positions, out_schema).write.parquet(path)
     positioned = spark.read.parquet(path)
 
     key_order = [e for k in keys for e in (F.col(k).isNotNull(), F.col(k))]

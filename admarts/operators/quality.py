@@ -43,12 +43,15 @@ class MissingColumnsError(ValueError):
     """A table lacks declared columns."""
 
 
-def check_required_columns(columns: Sequence[str], required: Sequence[str], table: str) -> None:
-    """Raise naming the table and every missing column (case-sensitive)."""
-    present = set(columns)
-    missing = [c for c in required if c not in present]
-    if missing:
-        raise MissingColumnsError(f"{table} is missing required columns: {', '.join(missing)}")
+def verify_columns(**tables: tuple[DataFrame, Sequence[str]]) -> None:
+    """Check several named tables against their declared columns at once.
+
+    Names are case-sensitive.  One error lists all that is missing.
+    """
+    gaps = {name: [c for c in declared if c not in df.columns] for name, (df, declared) in tables.items()}
+    found = "; ".join(f"{name}: {', '.join(columns)}" for name, columns in gaps.items() if columns)
+    if found:
+        raise MissingColumnsError(f"declared columns are missing ({found})")
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
@@ -78,18 +81,3 @@ def null_profile(df: DataFrame) -> DataFrame:
 def run_stamp(df: DataFrame, label: str) -> DataFrame:
     """Label an audit table with the run's process date (or ALL)."""
     return df.withColumn("process_date", F.lit(label))
-
-
-def metrics_frame(spark: SparkSession, label: str, metrics: Mapping[str, int]) -> DataFrame:
-    """The long metrics table ``(process_date, metric_name, metric_value)`` as text.
-
-    Its input is the run's fifteen counts, a fixed-size dictionary, so it is
-    built on the driver.
-    """
-    rows = [(label, name, str(int(metrics[name]))) for name in RUN_METRIC_NAMES]
-    return spark.createDataFrame(rows, METRICS_SCHEMA)
-
-
-def counts_in_one_pass(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several frames.  Each frame is counted by its own job."""
-    return {name: df.count() for name, df in frames.items()}

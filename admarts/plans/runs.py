@@ -35,11 +35,11 @@ from admarts.operators.marts import build_mart, tag_counts_per_uid
 from admarts.operators.quality import (
     METRICS_SCHEMA,
     RUN_METRIC_NAMES,
-    check_required_columns,
+    verify_columns,
     duplicate_keys,
     orphan_events,
 )
-from admarts.sources.storage import is_complete, read_parquet, replace_partitions, write_parquet
+from admarts.sources.storage import is_complete, read_parquet, replace_partitions, save_table
 
 log = logging.getLogger(__name__)
 
@@ -156,15 +156,12 @@ def land_raw(
         imp, ev = spark.read.parquet(imp_path), spark.read.parquet(ev_path)
         return imp, ev, {"impressions_input_rows": imp.count(), "events_input_rows": ev.count()}
     counts = {}
-    from pyspark.sql import Observation
-
     for df, path, name, metric in (
         (impressions, imp_path, preset.IMPRESSIONS_SOURCE_NAME, "impressions_input_rows"),
         (events, ev_path, preset.EVENTS_SOURCE_NAME, "events_input_rows"),
     ):
-        obs = Observation()
-        write_parquet(add_ingest_metadata(df, name).observe(obs, F.count(F.lit(1)).alias("rows")), path)
-        counts[metric] = obs.get["rows"]
+        landed = add_ingest_metadata(df, name)
+        counts[metric] = save_table(landed, path, metrics=[F.count(F.lit(1)).alias("rows")])["rows"]
         if writes:
             writes.tick(path)
     return spark.read.parquet(imp_path), spark.read.parquet(ev_path), counts
@@ -218,8 +215,7 @@ def run_job(
     any delivery metadata).  ``stop_after`` stops the run after that many
     table writes, leaving it incomplete.
     """
-    check_required_columns(impressions.columns, preset.IMPRESSION_COLUMNS, "impressions")
-    check_required_columns(events.columns, preset.EVENT_COLUMNS, "events")
+    verify_columns(impressions=(impressions, preset.IMPRESSION_COLUMNS), events=(events, preset.EVENT_COLUMNS))
     labels = scope.labels
     writes = _Writes(stop_after)
     metrics_path = layout.quality("run_metrics")

@@ -48,7 +48,7 @@ from admarts.plans.cleaning import invalid_times
 from admarts.functions import parse_date_text
 from admarts.session import work_dir
 from admarts.sources import landing
-from admarts.sources.storage import export_csv, read_csv_text, read_parquet, replace_partitions, write_parquet
+from admarts.sources.storage import export_csv, read_csv_text, read_parquet, replace_partitions, save_table
 
 
 from admarts.plans.cleaning import CLEAN_IMPRESSIONS_SQL
@@ -178,7 +178,7 @@ def replay_requests(spark: SparkSession, layout: Layout, impressions: DataFrame,
         dates = tuple(dict.fromkeys(r["scope"] for r in batch))
         run_job(spark, layout, impressions, events, Scope(dates))
         ids = [(r["request_id"],) for r in batch]
-        write_parquet(spark.createDataFrame(ids, "request_id long"), log_path, "append")
+        save_table(spark.createDataFrame(ids, "request_id long"), log_path, replace="nothing")
         batch.clear()
 
     for r in plan:
@@ -188,7 +188,7 @@ def replay_requests(spark: SparkSession, layout: Layout, impressions: DataFrame,
             flush()
             scope = Scope(None) if r["scope"] == preset.ALL_SCOPE else Scope((r["scope"],))
             run_job(spark, layout, impressions, events, scope, refresh=bool(r["refresh"]))
-            write_parquet(spark.createDataFrame([(r["request_id"],)], "request_id long"), log_path, "append")
+            save_table(spark.createDataFrame([(r["request_id"],)], "request_id long"), log_path, replace="nothing")
         else:
             batch.append(r)
     flush()
@@ -221,7 +221,7 @@ def ingest_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned impressions written partitioned by reg_date, read back."""
     path = work_dir(spark, "sink") + "/impressions_clean"
-    write_parquet(cleaned_impressions(spark, data_dir), path, "overwrite", ["reg_date"])
+    save_table(cleaned_impressions(spark, data_dir), path, ["reg_date"])
     return read_parquet(spark, path, SILVER_IMPRESSIONS_SCHEMA)
 
 
@@ -238,7 +238,7 @@ def marts_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     surv = survivors(cleaned_impressions(spark, data_dir))
     events = cleaned_events(spark, data_dir)
     for mart, dim in preset.MART_DEFINITIONS.items():
-        replace_partitions(build_mart(surv, events, dim), layout.gold(mart), "reg_date", None)
+        save_table(build_mart(surv, events, dim), layout.gold(mart), ["reg_date"], replace="partitions")
     return read_parquet(spark, layout.gold("mart_by_hardware"), mart_schema("hardware"))
 
 
@@ -271,7 +271,7 @@ def csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "export")
     mart_path = f"{root}/mart_by_hardware"
     surv = survivors(cleaned_impressions(spark, data_dir))
-    write_parquet(build_mart(surv, cleaned_events(spark, data_dir), "hardware"), mart_path, "overwrite", ["reg_date"])
+    save_table(build_mart(surv, cleaned_events(spark, data_dir), "hardware"), mart_path, ["reg_date"])
     schema = mart_schema("hardware")
     ordered = T.StructType([schema["reg_date"]] + [f for f in schema.fields if f.name != "reg_date"])
     export_csv(spark, mart_path, f"{root}/csv/mart_by_hardware", ordered)
@@ -293,7 +293,7 @@ def csv_daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _layout(spark, "csv-run")
     lines = read_table(spark, data_dir, "landing_lines")
     verdicts = landing.header_validation(lines)
-    write_parquet(verdicts.where(~F.col("valid")), layout.quality("rejected_files"))
+    save_table(verdicts.where(~F.col("valid")), layout.quality("rejected_files"))
     imp = landing.impressions_source(lines).drop("file_name", "line_no")
     ev = landing.events_source(lines).drop("file_name", "line_no")
     return daily_run(spark, layout, imp, ev, None)
@@ -302,5 +302,5 @@ def csv_daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_time_quarantine_stored_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows written to their own table and read back."""
     path = work_dir(spark, "quarantine") + "/invalid_reg_time"
-    write_parquet(invalid_times(raw_impressions(spark, data_dir)), path)
+    save_table(invalid_times(raw_impressions(spark, data_dir)), path)
     return spark.read.parquet(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,8 +35,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run), a fresh folder is created and
-    registered as the checkpoint folder.
+    When a local session names none, a fresh folder is created and registered
+    as the checkpoint folder.  A cluster must name one that all machines share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="admarts-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -54,12 +55,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one job's tables."""
     root = shared_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file APIs."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -20,8 +20,9 @@ DECLARED = {"impressions": preset.IMPRESSION_COLUMNS, "tags": preset.EVENT_COLUM
 # One field per match after a comma is put in front of the line: a quoted
 # field (doubled quotes inside, possibly unclosed to the end of the line) or
 # plain text up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*(?:"|\z)|[^,]*)'
-CLOSED_QUOTED = r'^"(?:[^"]|"")*"\z'
+# Possessive repeats (``++``, ``*+``) keep the match free of recursion, however long a field is.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
+CLOSED_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
@@ -38,12 +39,6 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def _unquote(field: Column) -> Column:
-    closed = field.rlike(CLOSED_QUOTED)
-    inner = F.when(closed, F.expr("substring(f, 2, length(f) - 2)")).otherwise(F.expr("substring(f, 2)"))
-    return inner
-
-
 def parse_fields(line: Column) -> Column:
     """The list of field values of one CSV line; empty fields are NULL."""
     tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
@@ -139,7 +134,7 @@ def bad_integer_fields(lines: DataFrame) -> DataFrame:
     )
     exploded = recs.select("file_name", "line_no", F.inline(cells))
     v = F.col("value")
-    bad = v.isNotNull() & (~v.rlike(INTEGER_TEXT) | v.try_cast("int").isNull())
+    bad = v.isNotNull() & (v != "") & (~v.rlike(INTEGER_TEXT) | v.try_cast("int").isNull())
     return exploded.where(bad)
 
 

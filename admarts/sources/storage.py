@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Values may hold line breaks, so an exported file is read back by one task and must stay small.
+EXPORT_FILE_ROWS = 500_000
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,19 +57,24 @@ def partition_value_text(value) -> str:
     return NULL_PARTITION if value is None else str(value)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_cols: Sequence[str] = ()) -> None:
-    """Write Parquet with a save mode and optional partition columns.
+def save_table(df: DataFrame, path: str, by: Sequence[str] = (), replace: str = "table", metrics: Sequence[Column] = ()) -> dict:
+    """Store a table, optionally partitioned, and return ``metrics`` observed on the way.
 
-    A failure is logged and re-raised.
+    ``replace`` says what makes way for the new rows: the whole ``table``, only
+    the ``partitions`` that receive rows, or ``nothing``; the session's own
+    overwrite mode never matters.  Rows are brought together by partition
+    first, so a partition gets few files; a large one is split again.
     """
-    try:
-        writer = df.write.mode(mode)
-        if partition_cols:
-            writer = writer.partitionBy(*partition_cols)
-        writer.parquet(path)
-    except Exception:
-        log.exception("writing %s failed", path)
-        raise
+    scope = {"table": ("overwrite", "static"), "partitions": ("overwrite", "dynamic"), "nothing": ("append", "static")}
+    mode, partitions = scope[replace]
+    rows = df.hint("rebalance", *by) if by else df
+    watched = Observation()
+    if metrics:
+        # Above the exchange: below it, the observer of an empty table is optimised away.
+        rows = rows.observe(watched, *metrics)
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", partitions)
+    (writer.partitionBy(*by) if by else writer).parquet(path)
+    return dict(watched.get) if metrics else {}
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -96,19 +104,12 @@ def replace_partitions(
     observed.
     """
     spark = df.sparkSession
-    obs = Observation()
-    watched = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(partition_col).cast("string")).alias("_parts"), *metrics)
-    if owned is None:
-        write_parquet(watched, path, "overwrite", [partition_col])
-        result = dict(obs.get)
-        result.pop("_parts", None)
-        return result
-    watched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-    result = dict(obs.get)
+    metrics = [F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(partition_col).cast("string")).alias("_parts"), *metrics]
+    result = save_table(df, path, [partition_col], "table" if owned is None else "partitions", metrics)
     produced = set(result.pop("_parts") or [])
     data_cols = [f for f in df.schema.fields if f.name != partition_col]
     empty = spark.createDataFrame([], T.StructType(data_cols))
-    for value in owned:
+    for value in owned or ():
         text = partition_value_text(value)
         if text in produced:
             continue
@@ -145,6 +146,7 @@ def export_csv(
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("maxRecordsPerFile", EXPORT_FILE_ROWS)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
@@ -165,6 +167,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
         # Only an unquoted empty field is NULL; a quoted "" stays an empty string.
         .option("nullValue", "\u0000")
         .option("emptyValue", "")

@@ -38,7 +38,7 @@ def test_invalid_dates_rejected_before_any_write(spark, tmp_root):
 
 def test_missing_columns_fail_before_any_write(spark, tmp_root):
     imp, ev = frames(spark)
-    with pytest.raises(ValueError, match="impressions is missing required columns: hardware, site_id"):
+    with pytest.raises(ValueError, match="impressions: hardware, site_id"):
         run_job(spark, Layout(tmp_root), imp.drop("site_id", "hardware"), ev, Scope(None))
     assert not os.listdir(tmp_root)
 
