@@ -14,7 +14,9 @@ segments, so similar sets agree entirely on some segment.
   is one segment, indexed with all sets that lack one of its shingles.
 
 Sets that share an indexed segment are compared exactly, block by block.  A
-block reports which of its sets hang together, not every pair.
+comparison reports which sets hang together, not every pair.  Each block is
+first compared with one hub, the lower block it meets most; other blocks that
+meet are compared only where that left their sets in different components.
 """
 
 from __future__ import annotations
@@ -142,7 +144,7 @@ def _describe(rule: Rule):
 
 
 def _linked(rule: Rule):
-    """Within one block pair: each set's smallest similar relative."""
+    """Within one block pair: the components that similar sets join, each with the smallest it joins."""
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -168,8 +170,12 @@ def _linked(rule: Rule):
             if (lower == label).all():
                 break
             label = lower
-        moved = label != np.arange(len(ids))
-        return pa.table({"node": ids[moved], "other": ids[label[moved]]})
+        component = table.column("component").to_numpy()[first]
+        lowest = component.copy()
+        np.minimum.at(lowest, label, component)
+        joined = np.stack([component, lowest[label]], axis=1)
+        joined = np.unique(joined[joined[:, 0] != joined[:, 1]], axis=0)
+        return pa.table({"node": joined[:, 0], "other": joined[:, 1]})
 
     return link
 
@@ -206,16 +212,33 @@ def similar_groups(df: DataFrame, rule: Rule = Rule(), key: str = "doc_id", text
     placed = attach_groups(home, stored(weight, "home-sizes"), "home", "sets")
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     placed = stored(placed.select("doc_id", block.alias("block")), "blocks")
-    met = indexed.join(placed, "doc_id").select("sign", "block").distinct()
-    pairs = met.join(met.withColumnRenamed("block", "with"), "sign").where("block <= with").select("block", "with").distinct()
-    pairs = stored(pairs, "block-pairs")
-    members = pairs.select("block", "with", F.explode(F.array_distinct(F.array("block", "with"))).alias("of"))
 
     texts = rows.join(placed, "doc_id").dropDuplicates(["doc_id"])
     build = lambda: lambda column: [_lists(*shingle_sets(column, rule.words)).cast(pa.list_(pa.uint64())).view(pa.list_(pa.int64()))]
     contents = add_columns(texts, "text", build, "shingles array<long>", keep=["doc_id", "block"]).withColumnRenamed("block", "of")
-    compared = members.join(contents, "of").groupBy("block", "with")
-    links = compared.applyInArrow(_linked(rule), "node long, other long")
+
+    def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        members = pairs.select("block", "with", F.explode(F.array_distinct(F.array("block", "with"))).alias("of"))
+        together = members.join(sets, "of").groupBy("block", "with")
+        return together.applyInArrow(_linked(rule), "node long, other long")
+
+    met = stored(indexed.join(placed, "doc_id").select("sign", "block", "doc_id"), "meetings")
+    hubs = met.groupBy("sign").agg(F.min("block").alias("hub"))
+    shared = met.select("sign", "block").distinct().join(hubs, "sign").groupBy("block", "hub").count()
+    closest = F.max_by("hub", F.struct(F.col("hub") < F.col("block"), "count", "hub"))
+    hub_pairs = stored(shared.groupBy(F.col("block").alias("with")).agg(closest.alias("block")), "block-pairs")
+    joined = components(compared(hub_pairs, contents.withColumn("component", F.col("doc_id"))))
+
+    names = joined.withColumnRenamed("node", "doc_id")
+    component = F.coalesce("component", "doc_id")
+    spread = met.join(names, "doc_id", "left").groupBy("sign", "block").agg(F.min(component).alias("low"), F.max(component).alias("high"))
+    apart = spread.groupBy("sign").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    spread = stored(spread.join(apart, "sign", "left_semi"), "apart")
+    others = spread.select("sign", F.col("block").alias("with"), F.col("low").alias("low2"), F.col("high").alias("high2"))
+    pairs = spread.join(others, "sign").where("block <= with and least(low, low2) < greatest(high, high2)")
+    pairs = stored(pairs.select("block", "with").distinct().join(hub_pairs, ["block", "with"], "left_anti"), "block-pairs")
+    late = compared(pairs, contents.join(names, "doc_id", "left").withColumn("component", component))
+    links = joined.select("node", F.col("component").alias("other")).unionByName(late)
 
     found = components(links).withColumnRenamed("node", "first")
     groups = sets.join(found, "first", "left").select("same", "copies", F.coalesce("component", "first").alias("component"))
