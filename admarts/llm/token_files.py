@@ -25,6 +25,15 @@ from admarts.llm.arrow import add_columns, gather
 _KEPT_WORDS = 400_000
 
 
+class _Numbers(dict):
+    """Numbers words as they are first looked up, and lists them in ``new``."""
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordTokenizer:
     """Encodes texts word by word and remembers words, for tokenizers that never join text across a space."""
 
@@ -33,7 +42,7 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {"": 0}
+        self.known = _Numbers({"": 0})
         self.ids = np.zeros(0, np.int32)
         self.first, self.count = np.zeros(1, np.int64), np.zeros(1, np.int64)
 
@@ -46,15 +55,14 @@ class WordTokenizer:
         for text in texts:
             words += text.replace("\n", " ").split(" ")
             ends.append(len(words))
-        new = list(set(words).difference(self.known))
+        self.known.new = new = []
+        which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         if new:
             coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             counts = np.array([len(c) for c in coded], np.int64)
-            self.known.update(zip(new, range(len(self.first), len(self.first) + len(new))))
             self.first = np.append(self.first, len(self.ids) + np.cumsum(counts) - counts)
             self.count = np.append(self.count, counts)
             self.ids = np.append(self.ids, np.array([i for c in coded for i in c], np.int32))
-        which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         totals = np.append(0, np.cumsum(self.count[which]))[ends]
         ids = np.insert(gather(self.ids, self.first[which], self.count[which]), totals, end_id)
         return ids, np.diff(totals, prepend=0) + 1
