@@ -39,12 +39,34 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+def vocabulary(ranks: bytes) -> dict[bytes, int]:
+    """The id of every token of a rank file."""
+    return {base64.b64decode(token): int(i) for token, i in (line.split() for line in ranks.splitlines() if line)}
+
+
+class Decoder:
+    """Turns ids back into the bytes they stand for."""
+
+    def __init__(self, ids: dict[bytes, int]):
+        names = sorted(ids, key=ids.get)
+        self.sizes = np.zeros(max(ids.values()) + 1, np.int64)
+        self.sizes[[ids[n] for n in names]] = [len(n) for n in names]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(names), np.uint8)
+
+    def decode(self, tokens: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """One binary value for each run of ``counts`` ids."""
+        sizes = self.sizes[tokens]
+        ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
+        data = gather(self.data, self.starts[tokens], sizes)
+        return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
 class Encoder:
     """Encodes texts; remembers the ids of the words it has met (a bounded number of them)."""
 
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
-        lines = (line.split() for line in ranks.splitlines() if line)
-        self.ids = {base64.b64decode(token): int(i) for token, i in lines}
+        self.ids = vocabulary(ranks)
         pairs = {}
         for token, i in self.ids.items():
             for cut in range(1, len(token)):
@@ -226,23 +248,41 @@ def _encoder(ranks: bytes, pattern: str) -> Encoder:
     return Encoder(ranks, pattern)
 
 
-def encode_documents(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
+@lru_cache(maxsize=2)
+def _decoder(ranks: bytes) -> Decoder:
+    return Decoder(vocabulary(ranks))
+
+
+def encode_documents(
+    df: DataFrame,
+    ranks_path: str,
+    text: str = "text",
+    ids: str = "ids",
+    pattern: str = SPLIT_PATTERN,
+    decoded: str | None = None,
+    keep: list[str] | None = None,
+) -> DataFrame:
     """Add the token ids of every whole text; a NULL or empty text has none.
 
-    The rank file is read where the job starts and sent along; its size is fixed.
+    ``decoded`` names a column for the bytes that the new ids stand for, so that
+    a round trip needs one pass.  ``keep`` lists the columns carried along
+    (default: all).  The rank file is read where the job starts and sent
+    along; its size is fixed.
     """
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def prepare():
-        encoder = _encoder(ranks.value, pattern)
+        encoder, decoder = _encoder(ranks.value, pattern), _decoder(ranks.value)
 
         def encode(texts: pa.Array) -> list:
             tokens, counts = encoder.encode([t or "" for t in texts.to_pylist()])
-            return [pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), tokens)]
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), tokens)
+            return [lists] if decoded is None else [lists, decoder.decode(tokens, counts)]
 
         return encode
 
-    return add_columns(df, text, prepare, f"`{ids}` array<int>")
+    fields = f"`{ids}` array<int>" + ("" if decoded is None else f", `{decoded}` binary")
+    return add_columns(df, text, prepare, fields, keep)
 
 
 def decode_ids(df: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -250,17 +290,8 @@ def decode_ids(df: DataFrame, ranks_path: str, ids: str = "ids", decoded: str =
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def decode(lists: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks.value, SPLIT_PATTERN)
-        names = sorted(encoder.ids, key=encoder.ids.get)
-        sizes = np.zeros(max(encoder.ids.values()) + 1, np.int64)
-        sizes[[encoder.ids[n] for n in names]] = [len(n) for n in names]
-        starts = np.cumsum(sizes) - sizes
-        data = np.frombuffer(b"".join(names), np.uint8)
         lists = pa.array(lists.fill_null([])) if lists.null_count else lists
-        tokens = lists.flatten().to_numpy()
-        bounds = np.append(0, np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)))
-        ends = np.concatenate([[0], np.cumsum(sizes[tokens])])[bounds]
-        text = gather(data, starts[tokens], sizes[tokens])
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)])
+        counts = pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)
+        return _decoder(ranks.value).decode(lists.flatten().to_numpy(), counts)
 
     return df.withColumn(decoded, F.arrow_udf(decode, "binary")(F.col(ids)))

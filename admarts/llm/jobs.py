@@ -96,9 +96,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every text's byte-level BPE ids and of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = byte_bpe.encode_documents(documents(spark, data_dir).select("doc_id", "text"), ranks).drop("text")
-    decoded = byte_bpe.decode_ids(coded, ranks)
-    return decoded.select(
+    coded = byte_bpe.encode_documents(documents(spark, data_dir), ranks, decoded="decoded", keep=["doc_id"])
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

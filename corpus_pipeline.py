@@ -50,7 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The byte-level BPE ids of each text, with a check that they decode to it."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode_ids(byte_bpe.encode_documents(docs.select("doc_id", "source", "text"), ranks), ranks)
+    coded = byte_bpe.encode_documents(docs.select("doc_id", "source", "text"), ranks, decoded="decoded")
     intact = (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "utf-8")).alias("intact")
     return coded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", intact)
 

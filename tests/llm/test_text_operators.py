@@ -139,6 +139,8 @@ def test_byte_bpe_matches_reference_library_and_round_trips(docs, texts, empty):
     for row in byte_bpe.decode_ids(byte_bpe.encode_documents(docs, path), path).collect():
         assert row.ids == coder.encode_ordinary(texts[row.doc_id] or "")
         assert row.decoded == (texts[row.doc_id] or "").encode()
+    for row in byte_bpe.encode_documents(docs, path, decoded="decoded", keep=["doc_id"]).collect():
+        assert row.decoded == (texts[row.doc_id] or "").encode()
     odd = ["a \n  b", "  ", "q" * 3000, "don't  I'll", " \n"]
     ids, counts = byte_bpe.Encoder(byte_bpe.read_ranks(path)).encode(odd)
     assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == [coder.encode_ordinary(t) for t in odd]
