@@ -147,14 +147,19 @@ def land_raw(
 ) -> tuple[DataFrame, DataFrame, dict]:
     """Land both raw inputs once as bronze tables.
 
-    Landed tables are reused only when both are complete (``_SUCCESS``
-    present) and ``refresh`` is off; otherwise both are rebuilt.  Input row
-    counts are those of the landed rows.
+    Landed tables are reused only when one landing wrote both and ``refresh``
+    is off; otherwise both are rebuilt.  The table ``landed`` is emptied
+    before the first write and gets its row after the last, so a landing that
+    stopped in between is never taken for a whole one.  Input row counts are
+    those of the landed rows.
     """
-    imp_path, ev_path = layout.bronze_impressions, layout.bronze_events
-    if not refresh and is_complete(spark, imp_path) and is_complete(spark, ev_path):
+    imp_path, ev_path, marker = layout.bronze_impressions, layout.bronze_events, layout.path("bronze", "landed")
+    tables = spark.createDataFrame([(preset.IMPRESSIONS_SOURCE_NAME, preset.EVENTS_SOURCE_NAME)], "impressions string, events string")
+    whole = is_complete(spark, imp_path) and is_complete(spark, ev_path)
+    if not refresh and whole and not read_parquet(spark, marker, tables.schema).isEmpty():
         imp, ev = spark.read.parquet(imp_path), spark.read.parquet(ev_path)
         return imp, ev, {"impressions_input_rows": imp.count(), "events_input_rows": ev.count()}
+    save_table(tables.limit(0), marker)
     counts = {}
     for df, path, name, metric in (
         (impressions, imp_path, preset.IMPRESSIONS_SOURCE_NAME, "impressions_input_rows"),
@@ -164,6 +169,7 @@ def land_raw(
         counts[metric] = save_table(landed, path, metrics=[F.count(F.lit(1)).alias("rows")])["rows"]
         if writes:
             writes.tick(path)
+    save_table(tables, marker)
     return spark.read.parquet(imp_path), spark.read.parquet(ev_path), counts
 
 

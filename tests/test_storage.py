@@ -54,6 +54,16 @@ def test_landing_reused_only_when_complete(spark, tmp_root):
     assert rebuilt["impressions_input_rows"] == 3
 
 
+def test_refresh_stopped_between_its_tables_is_not_reused(spark, tmp_root):
+    imp, ev = frames(spark)
+    layout = Layout(tmp_root)
+    land_raw(spark, layout, imp, ev)
+    with pytest.raises(RunStopped):
+        run_job(spark, layout, imp.limit(3), ev.limit(2), Scope(None), refresh=True, stop_after=1)
+    _, _, counts = land_raw(spark, layout, imp.limit(3), ev.limit(2))
+    assert counts == {"impressions_input_rows": 3, "events_input_rows": 2}
+
+
 def test_restart_after_stop_equals_clean_run(spark, tmp_root):
     imp, ev = frames(spark)
     stopped, clean = Layout(f"{tmp_root}/a"), Layout(f"{tmp_root}/b")
