@@ -22,10 +22,20 @@ from admarts.llm import (
     substring_dedup,
     token_files,
     toxicity,
+    url_filter,
 )
 from admarts.llm.tables import documents, held_out, labels
 from admarts.session import work_dir
 
+# Pages that are wanted or unwanted whatever links to them.
+URL_RULES = (
+    url_filter.allow("org"),
+    url_filter.block("example.org", "/es/"),
+    url_filter.block("example.org", "/en/1"),
+    url_filter.allow("com", "/fr/"),
+    url_filter.block("com", "/de/"),
+)
+
 # Closes each document in the token files.
 DOCUMENT_END = 2
 
@@ -111,3 +121,9 @@ def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(documents(spark, data_dir), path, tokenizer_file("word_bpe_49k.json"), DOCUMENT_END)
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", token_files.ids_crc32("tokens").alias("ids_crc32"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page is allowed or blocked, by the rules for its URL or else by its host's links."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return url_filter.filter_urls(pages, URL_RULES)
