@@ -35,6 +35,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and all folders, as Spark reports the files in it."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def last_number(spark: SparkSession, path: str, column: str) -> int:
+    """The highest of the table's folders ``column=number``, complete or not; 0 if there is none."""
+    fs, p = _fs(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(n.split("=")[1]) for n in names if n.startswith(f"{column}=")), default=0)
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when the folder holds any Parquet file, at any depth."""
     fs, p = _fs(spark, path)
@@ -104,7 +117,7 @@ def replace_partitions(
     observed.
     """
     spark = df.sparkSession
-    metrics = [F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(partition_col).cast("string")).alias("_parts"), *metrics]
+    metrics = [F.count(F.lit(1)).alias("rows"), F.collect_set(F.coalesce(F.col(partition_col).cast("string"), F.lit(NULL_PARTITION))).alias("_parts"), *metrics]
     result = save_table(df, path, [partition_col], "table" if owned is None else "partitions", metrics)
     produced = set(result.pop("_parts") or [])
     data_cols = [f for f in df.schema.fields if f.name != partition_col]
