@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,3 +49,29 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, eps: float = 0.0
         estimates.append(F.element_at(m, cell[i]))
     candidates = values.where(keep).distinct()
     return candidates.select(col, F.least(*estimates).cast("double").alias("rows")).where(F.col("rows") >= threshold)
+
+
+def frequent_values(counts: DataFrame, col: str, counters: int) -> DataFrame:
+    """Merge counts per value into those of the most frequent ones: ``counters`` rows at most, whatever the input.
+
+    ``counts`` has ``rows`` per ``col``, from rows, from states made here, or
+    from both.  The row without a value holds the number of all rows.  When
+    more values are left, what the next one has is taken off all (Misra and
+    Gries), so a value's count is never too high, and too low by one in
+    ``counters + 1`` of all rows at most, in whatever order states are merged.
+    """
+    merged = counts.groupBy(col).agg(F.sum("rows").cast("long").alias("rows"))
+    top = merged.where(F.col(col).isNotNull()).orderBy(F.desc("rows"), col).limit(counters + 1)
+    # A window over the few rows that are left.
+    everything = Window.partitionBy()
+    excess = F.when(F.count(F.lit(1)).over(everything) > counters, F.min("rows").over(everything)).otherwise(0)
+    kept = top.select(col, (F.col("rows") - excess).alias("rows")).where("rows > 0")
+    return merged.where(F.col(col).isNull()).unionByName(kept)
+
+
+def frequent_share(state: DataFrame, col: str, counters: int, share: float) -> DataFrame:
+    """The values of a state that may hold ``share`` of all rows, with ``rows``, their counts."""
+    total = F.max(F.when(F.col(col).isNull(), F.col("rows"))).over(Window.partitionBy())
+    possible = F.col("rows") + F.col("total") / (counters + 1)
+    found = state.withColumn("total", total).where(F.col(col).isNotNull() & (possible >= share * F.col("total")))
+    return found.select(col, F.col("rows").cast("double").alias("rows"))

@@ -16,6 +16,7 @@ from admarts.streaming.state import (
     arrival_state,
     event_pair_state,
     event_stream,
+    frequent_site_state,
     impression_key_state,
     impression_stream,
     land_stream,
@@ -107,3 +108,14 @@ def stream_arrival_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     a = spark.read.parquet(arrival_state(impression_stream(spark, data_dir), "impressions", layout, "imp_arrivals"))
     b = spark.read.parquet(arrival_state(event_stream(spark, data_dir), "tag_events", layout, "event_arrivals"))
     return a.unionByName(b)
+
+
+def stream_site_heavy_hitters(impressions: DataFrame, layout: StreamLayout, share: float = 0.01) -> DataFrame:
+    """The hosts that carry ``share`` of a stream's impressions, as last published.
+
+    A host above the share is never missing, one below nine tenths of it never
+    listed, and ``rows`` is at most a thousandth of all rows too low.  Rows
+    without a host do not count.
+    """
+    spark = impressions.sparkSession
+    return spark.read.schema("site_id string, rows double").parquet(frequent_site_state(impressions, layout, share))

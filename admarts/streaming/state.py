@@ -22,12 +22,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from admarts import preset
 from admarts.operators.clean import clean_events, clean_impressions
 from admarts.operators.dedup import survivors
+from admarts.operators.sketches import frequent_share, frequent_values
 from admarts.plans.runs import add_ingest_metadata
 from admarts.plans.inputs import RAW_EVENT_COLUMNS, RAW_IMPRESSION_COLUMNS, table_path
+from admarts.sources.storage import read_parquet, save_table
+
+# Counters for frequent hosts: counts are off by less than one in 2,000 rows.
+SITE_COUNTERS = 2000
+SITE_COUNTS = T.StructType([T.StructField("site_id", T.StringType()), T.StructField("rows", T.LongType())])
 
 
 def _fs_is_file(spark: SparkSession, path: str) -> bool:
@@ -124,6 +131,30 @@ def arrival_state(stream: DataFrame, table_name: str, layout: StreamLayout, name
     return layout.table(name)
 
 
+def frequent_site_state(impressions: DataFrame, layout: StreamLayout, share: float, name: str = "frequent_sites") -> str:
+    """Keep the list of frequent hosts current, from counters of a fixed number.
+
+    Each batch merges into the counters of the batch before and stores its
+    own beside them, in turns.  A batch that is repeated after a stop starts
+    from the same counters again, so no row is lost or counted twice.
+    """
+    spark = impressions.sparkSession
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        before, after = (layout.table(f"{name}_counters_{(batch_id + i) % 2}") for i in (1, 0))
+        known = read_parquet(spark, before, SITE_COUNTS) if batch_id else spark.createDataFrame([], SITE_COUNTS)
+        hosts = batch.where(F.col("site_id").isNotNull())
+        counts = hosts.groupBy("site_id").agg(F.count(F.lit(1)).alias("rows"))
+        total = hosts.agg(F.lit(None).cast("string").alias("site_id"), F.count(F.lit(1)).alias("rows"))
+        save_table(frequent_values(known.unionByName(counts).unionByName(total), "site_id", SITE_COUNTERS), after)
+        save_table(frequent_share(read_parquet(spark, after, SITE_COUNTS), "site_id", SITE_COUNTERS, share), layout.table(name))
+
+    cleaned = clean_impressions(impressions).select("site_id")
+    query = cleaned.writeStream.foreachBatch(merge).option("checkpointLocation", layout.checkpoint(name)).trigger(availableNow=True)
+    query.start().awaitTermination()
+    return layout.table(name)
+
+
 def impression_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, data_dir, "impressions", RAW_IMPRESSION_COLUMNS)
 
