@@ -9,6 +9,7 @@ from admarts.functions.columns import (
     parse_date_text,
     parse_time,
     plain_trim,
+    user_key,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "parse_date_text",
     "parse_time",
     "plain_trim",
+    "user_key",
 ]

@@ -20,6 +20,9 @@ UNFILLED_VALUES = ("", "null", "none", "nan", "unknown")
 TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# White space that may surround a user id: space, tab, line feed, return, no-break space.
+ID_SPACES = " \t\n\r\u00a0"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -81,6 +84,11 @@ def parse_time(c: Column | str, strict: bool = False) -> tuple[Column, Column]:
     return ts, day
 
 
+def user_key(uid: Column | str) -> Column:
+    """A user id without surrounding white space, in lower case: equal for all its spellings."""
+    return F.lower(F.btrim(_col(uid), F.lit(ID_SPACES)))
+
+
 def parse_date_text(c: Column | str) -> Column:
     """A ``yyyy-MM-dd`` value naming a real calendar date as a date, else NULL."""
     c = _col(c)
@@ -100,5 +108,4 @@ def is_filled(c: Column | str) -> Column:
 
 def completeness_score(columns: Iterable[Column | str]) -> Column:
     """Number of filled values among ``columns`` (an int; 0 for none)."""
-    filled = [F.when(is_filled(c), F.lit(1)) for c in columns]
-    return F.size(F.array_compact(F.array(*filled))) if filled else F.lit(0)
+    return sum((is_filled(c).cast("int") for c in columns), F.lit(0))

@@ -40,6 +40,11 @@ def _order_struct_fields(tie_breakers: Sequence[str]) -> list[Column]:
     return fields
 
 
+def rank_order(tie_breakers: Sequence[str] = preset.TIE_BREAKERS) -> Column:
+    """A struct per scored row that is smallest for the survivor; it holds the tie-breakers by name."""
+    return F.struct(*_order_struct_fields(tie_breakers))
+
+
 def _sort_orders(keys: Sequence[str], tie_breakers: Sequence[str]) -> list[Column]:
     """Sort expressions: keys (NULLs first), score desc, tie-breakers asc NULLs last."""
     return (

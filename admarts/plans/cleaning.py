@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from admarts import preset
 from admarts.functions import canonical_hardware, is_filled, normalize_category, normalize_site, parse_time
-from admarts.operators.clean import with_score
+from admarts.operators.clean import invalid_times, with_score
 from admarts.plans.inputs import cleaned_events, cleaned_impressions, raw_events, raw_impressions
 from admarts.plans.sql import CLEAN_EVENTS_CTE, CLEAN_IMPRESSIONS_CTE, CLEAN_COLS, SCORE_SQL, filled
 
@@ -116,12 +116,6 @@ def completeness_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_score(cleaned_impressions(spark, data_dir))
 
 
-def invalid_times(raw: DataFrame) -> DataFrame:
-    """Raw rows whose display time is present but does not parse."""
-    ts, _ = parse_time("reg_time")
-    return raw.where(F.col("reg_time").isNotNull() & ts.isNull())
-
-
 def invalid_time_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impression rows with a present but unparsable display time, all raw columns."""
     return invalid_times(raw_impressions(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admarts import preset
+from admarts.functions import user_key
 from admarts.operators.clean import clean_events
 from admarts.operators.marts import build_mart
 from admarts.operators.quality import METRICS_SCHEMA, RUN_METRIC_NAMES, duplicate_keys
@@ -25,9 +26,6 @@ from admarts.plans.runs import SILVER_EVENTS_SCHEMA, SILVER_IMPRESSIONS_SCHEMA,
 from admarts.session import work_dir
 from admarts.sources.storage import has_data_files, read_parquet, replace_partitions, save_table
 
-# White space that may surround a user id: space, tab, line feed, return, no-break space.
-ID_SPACES = " \t\n\r "
-
 # The id that devices with limited tracking share.
 NO_TRACKING = "00000000-0000-0000-0000-000000000000"
 
@@ -45,11 +43,6 @@ USER_TABLES = {
 PENDING = "table_name string, partition string"
 
 
-def same_user(uid: Column) -> Column:
-    """A user id without surrounding white space, in lower case: equal for all its spellings."""
-    return F.lower(F.btrim(uid, F.lit(ID_SPACES)))
-
-
 def _table(spark: SparkSession, path: str, partition: str | None) -> DataFrame:
     """A stored table whose partition values stay text."""
     schema = spark.read.parquet(path).schema
@@ -142,7 +135,7 @@ def erase_users(spark: SparkSession, layout: Layout, uids: Sequence[str]) -> Non
     as if the run had never seen these rows.  Erasing again changes nothing.
     """
     _finish(spark, layout)
-    _set_aside(spark, layout, same_user(F.col("uid")).isin([same_user(F.lit(u)) for u in uids]))
+    _set_aside(spark, layout, user_key(F.col("uid")).isin([user_key(F.lit(u)) for u in uids]))
     _finish(spark, layout)
 
 

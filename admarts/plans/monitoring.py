@@ -38,6 +38,13 @@ def approx_site_heavy_hitters_job(spark: SparkSession, data_dir: str) -> DataFra
     return heavy_hitters(cleaned_impressions(spark, data_dir), "site_id", share=0.01)
 
 
+def first_runs(requests: DataFrame) -> DataFrame:
+    """When each date was first run: ``reg_date`` and ``run_at``, the time of its earliest valid request."""
+    scoped = request_scopes(requests).join(requests.select("request_id", "requested_at"), "request_id")
+    dated = scoped.where(F.col("valid") & (F.col("scope") != preset.ALL_SCOPE))
+    return dated.groupBy(F.col("scope").cast("date").alias("reg_date")).agg(F.min("requested_at").alias("run_at"))
+
+
 def rerun_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates whose first scheduled run missed impressions or events that arrived later.
 
@@ -45,15 +52,7 @@ def rerun_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     impressions: rows of that date arriving after it.  Late events: cleaned
     events arriving after it whose uid survives on that date.
     """
-    requests = read_table(spark, data_dir, RUN_REQUESTS)
-    scoped = request_scopes(requests).join(requests.select("request_id", "requested_at"), "request_id")
-    run_times = (
-        scoped.where(F.col("valid") & (F.col("scope") != preset.ALL_SCOPE))
-        .groupBy(F.col("scope").cast("date").alias("reg_date"))
-        .agg(F.min("requested_at").alias("run_at"))
-    )
-    # One row per requested date: the schedule, a few hundred rows at most.
-    run_times = F.broadcast(run_times)
+    run_times = first_runs(read_table(spark, data_dir, RUN_REQUESTS))
     ci = cleaned_impressions(spark, data_dir, keep=("arrived_at",))
     late_imp = (
         ci.join(run_times, "reg_date")

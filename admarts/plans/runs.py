@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admarts import preset
-from admarts.operators.clean import clean_events, clean_impressions
+from admarts.operators.clean import clean_events, clean_impressions, invalid_times
 from admarts.operators.dedup import RANK, SCORE, ranked_rows, survivors
 from admarts.operators.joins import hot_keys, lookup_join
 from admarts.operators.marts import build_mart, tag_counts_per_uid
@@ -50,6 +50,10 @@ class RunStopped(RuntimeError):
     """Raised when a run is asked to stop part-way (used to exercise restarts)."""
 
 
+class MalformedTimes(ValueError):
+    """Raised by a strict run when a display time is present but does not parse."""
+
+
 def validate_process_date(value: str | None) -> str:
     """The run label: ``ALL`` for None, else the date, which must be a real yyyy-MM-dd date."""
     if value is None:
@@ -214,14 +218,18 @@ def run_job(
     scope: Scope,
     refresh: bool = False,
     stop_after: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the job for a scope and return its stored run metrics.
 
     ``impressions`` and ``events`` are the raw inputs (declared columns plus
     any delivery metadata).  ``stop_after`` stops the run after that many
-    table writes, leaving it incomplete.
+    table writes, leaving it incomplete.  A ``strict`` run fails before any
+    write if a display time is present but malformed.
     """
     verify_columns(impressions=(impressions, preset.IMPRESSION_COLUMNS), events=(events, preset.EVENT_COLUMNS))
+    if strict and not invalid_times(impressions).isEmpty():
+        raise MalformedTimes("some impressions have a malformed display time")
     labels = scope.labels
     writes = _Writes(stop_after)
     metrics_path = layout.quality("run_metrics")
@@ -352,11 +360,11 @@ def completed_labels(spark: SparkSession, layout: Layout) -> set[str]:
     return {r[0] for r in rows}
 
 
-def daily_run(spark, layout, impressions, events, process_date: str | None, refresh=False, stop_after=None) -> DataFrame:
+def daily_run(spark, layout, impressions, events, process_date: str | None, refresh=False, stop_after=None, strict=False) -> DataFrame:
     """The scheduled job for one process date, or every date when None."""
     label = validate_process_date(process_date)
     scope = Scope(None) if label == preset.ALL_SCOPE else Scope((label,))
-    return run_job(spark, layout, impressions, events, scope, refresh, stop_after)
+    return run_job(spark, layout, impressions, events, scope, refresh, stop_after, strict)
 
 
 def backfill(spark, layout, impressions, events, start: str, end: str, refresh=False) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admarts import preset
-from admarts.operators.clean import clean_events, clean_impressions
+from admarts.operators.clean import clean_events, clean_impressions, invalid_times
 from admarts.operators.dedup import survivors
 from admarts.operators.joins import lookup_join
 from admarts.operators.marts import build_mart
@@ -29,6 +29,7 @@ from admarts.plans.inputs import (
 )
 from admarts.plans.runs import (
     Layout,
+    MalformedTimes,
     RunStopped,
     Scope,
     add_ingest_metadata,
@@ -44,8 +45,7 @@ from admarts.plans.runs import (
     SILVER_EVENTS_SCHEMA,
     SILVER_IMPRESSIONS_SCHEMA,
 )
-from admarts.plans.cleaning import invalid_times
-from admarts.functions import parse_date_text
+from admarts.functions import parse_date_text, parse_time
 from admarts.session import work_dir
 from admarts.sources import landing
 from admarts.sources.storage import export_csv, read_csv_text, read_parquet, replace_partitions, save_table
@@ -60,6 +60,12 @@ RUN_METRICS_SQL = run_metrics_sql(None)
 ALL_DATES_RUN_SQL = RUN_METRICS_SQL
 DAILY_RUN_SQL = run_metrics_sql([EXAMPLE_DATE])
 RESTART_AFTER_STOP_SQL = DAILY_RUN_SQL
+STRICT_ALL_DATES_RUN_SQL = f"""
+WITH impressions AS (
+  SELECT * FROM impressions
+  WHERE reg_time IS NULL OR (regexp_full_match(reg_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                             AND try_strptime(reg_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL))
+SELECT * FROM ({RUN_METRICS_SQL})"""
 BACKFILL_SQL = run_metrics_sql(date_range(preset.SCHEDULE_START, preset.SCHEDULE_END))
 REQUEST_VALIDATION_SQL = """
 SELECT request_id, process_date,
@@ -304,3 +310,18 @@ def invalid_time_quarantine_stored_job(spark: SparkSession, data_dir: str) -> Da
     path = work_dir(spark, "quarantine") + "/invalid_reg_time"
     save_table(invalid_times(raw_impressions(spark, data_dir)), path)
     return spark.read.parquet(path)
+
+
+def strict_run(spark: SparkSession, layout: Layout, impressions: DataFrame, events: DataFrame) -> DataFrame:
+    """The job over all dates in strict mode; rows it refuses are stored in ``quality/invalid_reg_time`` and left out."""
+    try:
+        return daily_run(spark, layout, impressions, events, None, strict=True)
+    except MalformedTimes:
+        save_table(invalid_times(impressions), layout.quality("invalid_reg_time"))
+    _, reg_date = parse_time("reg_time")
+    return daily_run(spark, layout, impressions.where(F.col("reg_time").isNull() | reg_date.isNotNull()), events, None, strict=True)
+
+
+def strict_all_dates_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run metrics of all dates, with impressions of malformed display times set aside first."""
+    return strict_run(spark, _layout(spark, "strict"), raw_impressions(spark, data_dir), raw_events(spark, data_dir))

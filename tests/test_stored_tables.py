@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from admarts.functions import user_key
 from admarts.operators.clean import clean_impressions
 from admarts.operators.dedup import survivors
 from admarts.plans import erasure, upsert
@@ -55,7 +56,7 @@ def test_erase_users_finishes_after_a_stop(spark, tmp_root, monkeypatch):
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(layout.root)
     for path in [r.path for r in files.select("path").collect()]:
         rows = spark.read.parquet(path)
-        assert "uid" not in rows.columns or rows.where(erasure.same_user(F.col("uid")).isin("d", "f")).isEmpty()
+        assert "uid" not in rows.columns or rows.where(user_key(F.col("uid")).isin("d", "f")).isEmpty()
 
     monkeypatch.setattr(erasure, "replace_partitions", lambda *args: pytest.fail("nothing is left to rewrite"))
     erasure.erase_users(spark, layout, ["d", "f", "nobody"])
