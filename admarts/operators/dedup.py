@@ -120,6 +120,11 @@ def ranked_rows(
     5. expand each chunk into its ranks.
     """
     spark = cleaned.sparkSession
+    if min_rank > 1:
+        # Most keys have one row, which needs no rank.  Keys are told apart by hash: one too many does no harm.
+        key = F.xxhash64(*keys)
+        repeated = cleaned.groupBy(key.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+        cleaned = cleaned.join(repeated, key == F.col("_hash"), "left_semi")
     scored = with_score(cleaned, quality_columns)
     out_cols = list(columns) + [SCORE]
     collapsed = scored.groupBy(*out_cols).agg(F.count(F.lit(1)).alias("_copies"))

@@ -15,23 +15,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admarts import preset
-from admarts.operators.joins import lookup_join
+from admarts.operators.events import COUNT, count_events, each_event
 
 DATE = "reg_date"
 
 
-def attribute_events(events: DataFrame, survivors: DataFrame, extra: Sequence[str] = (), hot: list | None = None) -> DataFrame:
-    """Cleaned events whose uid equals a survivor's uid, with its ``reg_date``.
+def attribute_pairs(pairs: DataFrame, survivors: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Counted events whose uid equals a survivor's uid, with its ``reg_date``.
 
-    Repeats and every tag stay; survivors are unique per uid, so each event
-    matches at most once and NULL uids never match.
+    A uid that survives on several dates brings all its events to each.
+    NULL uids never match.
     """
     lookup = survivors.where(F.col("uid").isNotNull()).select("uid", DATE, *extra)
-    return lookup_join(events.select("uid", "tag"), lookup, "uid", "inner", hot=hot).select("uid", "tag", DATE, *extra)
+    return pairs.join(lookup, "uid").select("uid", "tag", DATE, *extra, COUNT)
 
 
-def tag_counts_per_uid(events: DataFrame, tags: Sequence[str] = preset.TAGS) -> DataFrame:
+def attribute_events(events: DataFrame, survivors: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Cleaned events whose uid equals a survivor's uid, with its ``reg_date``; repeats and every tag stay."""
+    return each_event(attribute_pairs(count_events(events), survivors, extra))
+
+
+def tag_counts(pairs: DataFrame, tags: Sequence[str] = preset.TAGS) -> DataFrame:
     """One row per uid with a counted tag: the number of events of each tag."""
+    counted = pairs.where(F.col("uid").isNotNull() & F.col("tag").isin(*tags))
+    return counted.groupBy("uid").agg(*[F.sum(F.when(F.col("tag") == t, F.col(COUNT)).otherwise(0)).alias(t) for t in tags])
+
+
+def tag_counts_per_uid(events: DataFrame, tags: Sequence[str] = preset.TAGS) -> DataFrame:
+    """The same, straight from the events."""
     return (
         events.where(F.col("uid").isNotNull() & F.col("tag").isin(*tags))
         .groupBy("uid")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admarts.operators.joins import lookup_join
+from admarts.operators.events import count_events, each_event
 
 # The fifteen run metrics, in the order a run records them.  The names are
 # output data and are kept exactly, including the misspelt one.
@@ -67,10 +67,14 @@ def duplicate_event_pairs(events: DataFrame) -> DataFrame:
     return duplicate_keys(events, ["uid", "tag"], "event_count")
 
 
-def orphan_events(events: DataFrame, impressions: DataFrame, hot: list | None = None) -> DataFrame:
-    """Events whose uid equals no impression uid; a NULL uid is always an orphan."""
-    keys = impressions.select("uid").where(F.col("uid").isNotNull()).distinct()
-    return lookup_join(events.select("uid", "tag"), keys, "uid", "left_anti", hot=hot)
+def orphan_pairs(pairs: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Counted events whose uid equals no impression uid; a NULL uid is always an orphan."""
+    return pairs.join(impressions.select("uid").where(F.col("uid").isNotNull()).distinct(), "uid", "left_anti")
+
+
+def orphan_events(events: DataFrame, impressions: DataFrame) -> DataFrame:
+    """The same with one row per event."""
+    return each_event(orphan_pairs(count_events(events), impressions)).select("uid", "tag")
 
 
 def null_profile(df: DataFrame) -> DataFrame:

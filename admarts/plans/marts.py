@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from admarts import preset
 from admarts.operators.clean import filter_process_date
 from admarts.operators.dedup import survivors
-from admarts.operators.joins import hot_keys
+from admarts.operators.events import COUNT, count_events
 from admarts.operators.marts import (
     attribute_events,
+    attribute_pairs,
     build_all_marts_long,
     build_mart,
     impression_counts,
@@ -31,6 +32,8 @@ from admarts.plans.sql import (
     mart_sql,
 )
 from admarts.plans.survivors import backfill_survivors
+from admarts.session import work_dir
+from admarts.sources.storage import read_parquet, save_table
 
 _BASE = f"WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_EVENTS_CTE}, {RANKED_CTE}"
 _DAILY_BASE = f"WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_EVENTS_CTE}, {DAILY_RANKED_CTE.format(day=EXAMPLE_DATE)}"
@@ -165,36 +168,32 @@ def duplicate_event_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_attributed_events_job(spark: SparkSession, data_dir: str, day: str = EXAMPLE_DATE) -> DataFrame:
-    """Events attributed to one date's survivors (silver events of a daily run)."""
-    return attribute_events(cleaned_events(spark, data_dir), _survivors(spark, data_dir, day))
+    """Events attributed to one date's survivors, stored as silver events by date and read back."""
+    path = work_dir(spark, "daily-events") + "/events_clean"
+    attributed = attribute_events(cleaned_events(spark, data_dir), _survivors(spark, data_dir, day))
+    save_table(attributed, path, ["reg_date"])
+    return read_parquet(spark, path, attributed.schema)
 
 
 def daily_duplicate_event_pairs_job(spark: SparkSession, data_dir: str, day: str = EXAMPLE_DATE) -> DataFrame:
     """Repeated (uid, tag) pairs among one date's attributed events, labelled."""
-    attributed = attribute_events(cleaned_events(spark, data_dir), _survivors(spark, data_dir, day))
-    return run_stamp(duplicate_event_pairs(attributed.select("uid", "tag")), day)
+    attributed = attribute_pairs(count_events(cleaned_events(spark, data_dir)), _survivors(spark, data_dir, day))
+    return run_stamp(attributed.where(F.col(COUNT) > 1).select("uid", "tag", COUNT), day)
 
 
 def attribution_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: all events, attributed, orphans, attributed with a counted tag.
-
-    Computed in one aggregation over events left-joined to the survivors and
-    to the impression keys, each of which holds one row per uid.
-    """
-    events = cleaned_events(spark, data_dir).select("uid", "tag")
-    surv = _survivors(spark, data_dir).where(F.col("uid").isNotNull()).select("uid", F.lit(True).alias("_surv"))
-    keys = raw_impressions(spark, data_dir).where(F.col("uid").isNotNull()).select("uid").distinct()
-    keys = keys.select("uid", F.lit(True).alias("_known"))
-    hot = hot_keys(events, "uid")
-    from admarts.operators.joins import lookup_join
-
-    flagged = lookup_join(lookup_join(events, surv, "uid", "left", hot=hot), keys, "uid", "left", hot=hot)
-    attributed = F.col("_surv").isNotNull()
+    """One row: all events, attributed, orphans, attributed with a counted tag."""
+    pairs = count_events(cleaned_events(spark, data_dir))
+    kept = _survivors(spark, data_dir).where(F.col("uid").isNotNull()).select("uid", F.lit(True).alias("known"))
+    # A user without a survivor has no impression at all.
+    flagged = pairs.join(kept, "uid", "left")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col(COUNT))), F.lit(0)).cast("long")
+    known = F.col("known").isNotNull()
     return flagged.agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(attributed).cast("long").alias("attributed"),
-        F.count_if(F.col("_known").isNull()).cast("long").alias("orphans"),
-        F.count_if(attributed & F.col("tag").isin(*preset.TAGS)).cast("long").alias("counted_tags"),
+        total(F.lit(True)).alias("events"),
+        total(known).alias("attributed"),
+        total(~known).alias("orphans"),
+        total(known & F.col("tag").isin(*preset.TAGS)).alias("counted_tags"),
     )
 
 

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admarts import preset
-from admarts.operators.dedup import survivors
-from admarts.operators.joins import lookup_join
+from admarts.operators.dedup import rank_order, survivors
 from admarts.operators.sketches import approx_distinct, heavy_hitters
 from admarts.plans.inputs import RUN_REQUESTS, cleaned_impressions, raw_events, raw_impressions, read_table
 from admarts.plans.runs import Layout, Scope, backfill, mart_schema, run_job
 from admarts.plans.scheduled import request_scopes
 from admarts.plans.sql import CLEAN_IMPRESSIONS_CTE
 from admarts.plans.survivors import in_schedule
-from admarts.operators.clean import clean_events, clean_impressions
+from admarts.operators.clean import clean_events, clean_impressions, with_score
 from admarts.session import work_dir
 from admarts.sources.storage import read_parquet
 
@@ -45,6 +44,15 @@ def first_runs(requests: DataFrame) -> DataFrame:
     return dated.groupBy(F.col("scope").cast("date").alias("reg_date")).agg(F.min("requested_at").alias("run_at"))
 
 
+def first_run_since(arrived_at: str, runs: DataFrame) -> Column:
+    """The first run that could see a row, in microseconds; NULL if none came after it.
+
+    There are as many runs as scheduled dates, a few hundred at most.
+    """
+    times = runs.agg(F.sort_array(F.collect_set(F.unix_micros("run_at")))).first()[0]
+    return F.get(F.filter(F.array(*[F.lit(t) for t in times]).cast("array<bigint>"), lambda t: t >= F.unix_micros(arrived_at)), F.lit(0))
+
+
 def rerun_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates whose first scheduled run missed impressions or events that arrived later.
 
@@ -62,13 +70,10 @@ def rerun_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     daily = survivors(ci.join(run_times.select("reg_date"), "reg_date", "left_semi"), keys=("reg_date", "uid"))
     events = clean_events(raw_events(spark, data_dir), keep=("arrived_at",))
-    attributed = lookup_join(events, daily.where(F.col("uid").isNotNull()).select("uid", "reg_date"), "uid", "inner")
-    late_ev = (
-        attributed.join(run_times, "reg_date")
-        .where(F.col("arrived_at") > F.col("run_at"))
-        .groupBy("reg_date")
-        .agg(F.count(F.lit(1)).alias("late_events"))
-    )
+    counted = events.groupBy("uid", first_run_since("arrived_at", run_times).alias("seen")).agg(F.count(F.lit(1)).alias("events"))
+    attributed = counted.join(daily.where(F.col("uid").isNotNull()).select("uid", "reg_date"), "uid").join(run_times, "reg_date")
+    missed = F.col("seen").isNull() | (F.col("seen") > F.unix_micros("run_at"))
+    late_ev = attributed.where(missed).groupBy("reg_date").agg(F.sum("events").alias("late_events"))
     both = late_imp.join(late_ev, "reg_date", "full")
     return both.select(
         F.col("reg_date").alias("process_date"),
@@ -77,20 +82,18 @@ def rerun_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where((F.col("late_impressions") > 0) | (F.col("late_events") > 0))
 
 
-def changed_dates(
-    old_imp: DataFrame, new_imp: DataFrame, new_events: DataFrame, all_imp: DataFrame, start: str, end: str
-) -> list[str]:
-    """Scheduled dates whose survivors or attributed events change when new rows arrive.
+def changed_dates(impressions: DataFrame, events: DataFrame, cutoff: Column, start: str, end: str) -> list[str]:
+    """Scheduled dates whose survivors or attributed events change with the rows that arrived from ``cutoff`` on.
 
-    New impressions change their own date; new events change every date on
-    which their uid survives.  The result is a list of dates of the range.
+    One aggregation gives each user's best row of a date with and without
+    them.  A late row that ranks behind, such as an exact copy, changes nothing.
     """
-    imp_dates = in_schedule(clean_impressions(new_imp), start, end).select("reg_date")
-    surv = survivors(in_schedule(clean_impressions(all_imp), start, end), keys=("reg_date", "uid"))
-    uids = clean_events(new_events).where(F.col("uid").isNotNull()).select("uid").distinct()
-    ev_dates = surv.join(uids, "uid", "left_semi").select("reg_date")
-    rows = imp_dates.union(ev_dates).distinct().collect()
-    return sorted(r[0].isoformat() for r in rows)
+    early = F.col("arrived_at") < cutoff
+    scored = with_score(in_schedule(clean_impressions(impressions, keep=("arrived_at",)), start, end))
+    best = scored.groupBy("reg_date", "uid").agg(F.min(rank_order()).alias("now"), F.min(F.when(early, rank_order())).alias("then"))
+    fired = clean_events(events, keep=("arrived_at",)).where(~early & F.col("uid").isNotNull()).select("uid", F.lit(True).alias("fired")).distinct()
+    changed = best.join(fired, "uid", "left").where(F.col("fired") | ~F.col("now").eqNullSafe(F.col("then")))
+    return sorted(r[0].isoformat() for r in changed.select("reg_date").distinct().collect())
 
 
 def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +103,7 @@ def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = F.to_timestamp(F.lit(REFRESH_CUTOFF + "+00:00"), "yyyy-MM-dd HH:mm:ssxxx")
     early_imp, early_ev = imp.where(F.col("arrived_at") < cutoff), ev.where(F.col("arrived_at") < cutoff)
     backfill(spark, layout, early_imp, early_ev, preset.SCHEDULE_START, preset.SCHEDULE_END)
-    late_imp, late_ev = imp.where(F.col("arrived_at") >= cutoff), ev.where(F.col("arrived_at") >= cutoff)
-    dates = changed_dates(early_imp, late_imp, late_ev, imp, preset.SCHEDULE_START, preset.SCHEDULE_END)
+    dates = changed_dates(imp, ev, cutoff, preset.SCHEDULE_START, preset.SCHEDULE_END)
     if dates:
         run_job(spark, layout, imp, ev, Scope(tuple(dates)), refresh=True)
     mart = read_parquet(spark, layout.gold("mart_by_site_id"), mart_schema("site_id"))

@@ -10,10 +10,12 @@ from admarts import preset
 from admarts.functions import user_key
 from admarts.operators.clean import clean_events, with_score
 from admarts.operators.dedup import rank_order, survivors
+from admarts.operators.events import COUNT, count_events
 from admarts.operators.marts import tag_counts_per_uid
+from admarts.operators.quality import orphan_pairs
 from admarts.plans.inputs import RUN_REQUESTS, cleaned_events, cleaned_impressions, raw_events, read_table
 from admarts.plans.marts import BACKFILL_MARTS_SQL, ORPHAN_EVENTS_SQL, backfill_marts_job
-from admarts.plans.monitoring import first_runs
+from admarts.plans.monitoring import first_run_since, first_runs
 from admarts.plans.scheduled import REQUEST_VALIDATION_SQL
 from admarts.plans.sql import CLEAN_IMPRESSIONS_CTE, CLEAN_EVENTS_CTE, MART_TAGS, RANK_ORDER_SQL, RANKED_CTE, SCORE_SQL, TAG_COUNT_SQL
 
@@ -116,12 +118,11 @@ def orphan_causes(events: DataFrame, impressions: DataFrame) -> DataFrame:
     none has.  Events are counted per id before any join, so a frequent id is
     one row per tag.
     """
-    counted = events.groupBy("uid", "tag").agg(F.count(F.lit(1)).alias("events"))
     uids = impressions.select("uid").where("uid is not null").distinct()
-    orphans = counted.join(uids, "uid", "left_anti").withColumn("user", F.nullif(user_key("uid"), F.lit("")))
+    orphans = orphan_pairs(count_events(events), uids).withColumn("user", F.nullif(user_key("uid"), F.lit("")))
     known = uids.select(user_key("uid").alias("user"), F.lit(True).alias("known")).distinct()
     cause = F.when(F.col("user").isNull(), "no_uid").when(F.col("known"), "spelling").otherwise("no_impression")
-    users = orphans.groupBy("user", "tag").agg(F.sum("events").alias("events")).join(known, "user", "left")
+    users = orphans.groupBy("user", "tag").agg(F.sum(COUNT).alias("events")).join(known, "user", "left")
     return users.groupBy(cause.alias("cause"), "tag").agg(F.sum("events").alias("events"), F.count("user").alias("uids"))
 
 
@@ -139,16 +140,14 @@ def mart_restatements(cleaned: DataFrame, events: DataFrame, runs: DataFrame) ->
     are counted per user and the first run that saw them.  A host that had or
     has no row counts 0.
     """
-    micros = lambda c: F.unix_micros(c)
-    times = runs.agg(F.sort_array(F.collect_set(micros("run_at")))).first()[0]
-    seen = F.get(F.filter(F.array(*[F.lit(t) for t in times]).cast("array<bigint>"), lambda t: t >= micros("arrived_at")), F.lit(0))
+    seen = first_run_since("arrived_at", runs)
     tags = F.struct(*[F.count_if(F.col("tag") == t).alias(t) for t in preset.TAGS])
     counted = events.where(F.col("uid").isNotNull() & F.col("tag").isin(*preset.TAGS)).groupBy("uid", seen.alias("seen")).agg(tags.alias("tags"))
     per_uid = counted.groupBy("uid").agg(F.collect_list(F.struct("seen", "tags")).alias("counts"))
 
     scored = with_score(cleaned.where("reg_date is not null").join(runs, "reg_date"))
     in_time = F.when(F.col("arrived_at") <= F.col("run_at"), rank_order())
-    best = scored.groupBy("reg_date", "uid").agg(F.min(in_time).alias("then"), F.min(rank_order()).alias("now"), F.first(micros("run_at")).alias("run_at"))
+    best = scored.groupBy("reg_date", "uid").agg(F.min(in_time).alias("then"), F.min(rank_order()).alias("now"), F.first(F.unix_micros("run_at")).alias("run_at"))
     joined = best.join(per_uid, "uid", "left")
 
     total = lambda counts, tag: F.aggregate(F.coalesce(counts, F.array()), F.lit(0).cast("long"), lambda n, c: n + c["tags"][tag])

@@ -30,14 +30,13 @@ from pyspark.sql import types as T
 from admarts import preset
 from admarts.operators.clean import clean_events, clean_impressions, invalid_times
 from admarts.operators.dedup import RANK, SCORE, ranked_rows, survivors
-from admarts.operators.joins import hot_keys, lookup_join
-from admarts.operators.marts import build_mart, tag_counts_per_uid
+from admarts.operators.events import COUNT, count_events, each_event
+from admarts.operators.marts import attribute_pairs, build_mart, tag_counts
 from admarts.operators.quality import (
     METRICS_SCHEMA,
     RUN_METRIC_NAMES,
     verify_columns,
-    duplicate_keys,
-    orphan_events,
+    orphan_pairs,
 )
 from admarts.sources.storage import is_complete, read_parquet, replace_partitions, save_table
 
@@ -239,15 +238,17 @@ def run_job(
     imp_bronze, ev_bronze, input_counts = land_raw(spark, layout, impressions, events, refresh, writes)
     ci_all = clean_impressions(imp_bronze.select(*preset.IMPRESSION_COLUMNS))
     ce = clean_events(ev_bronze.select(*preset.EVENT_COLUMNS))
-    hot = hot_keys(ce, "uid")
+    # Two small tables serve most steps: impressions per user, and events per user and tag.
+    users = ci_all.groupBy("uid").agg(F.count(F.lit(1)).alias("impression_count")).persist()
+    pairs = count_events(ce).persist()
 
     # Global audits, identical for every scope.
-    groups = duplicate_keys(ci_all, ["uid"], "impression_count")
-    g = groups.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("impression_count") - 1).alias("extra")).first()
+    repeated = F.when(F.col("impression_count") > 1, F.col("impression_count") - 1)
+    g = users.agg(F.count(repeated).alias("n"), F.sum(repeated).alias("extra")).first()
     global_counts = {
-        "total_duplicated_impression_uids": int(g["n"] or 0),
+        "total_duplicated_impression_uids": int(g["n"]),
         "total_deduplicated_impression_rows": int(g["extra"] or 0),
-        "duplicated_event_pairs": duplicate_keys(ce, ["uid", "tag"], "event_count").count(),
+        "duplicated_event_pairs": pairs.where(F.col(COUNT) > 1).count(),
     }
 
     scoped = scope.select(ci_all)
@@ -263,26 +264,21 @@ def run_job(
     stored_surv = scope.select(read_parquet(spark, layout.silver_impressions, SILVER_IMPRESSIONS_SCHEMA))
 
     # Silver events: events attributed to the survivors, with their date.
-    lookup = stored_surv.where(F.col("uid").isNotNull()).select("uid", "reg_date")
-    attributed = lookup_join(ce.select("uid", "tag"), lookup, "uid", "inner", hot=hot)
+    attributed = attribute_pairs(pairs, stored_surv)
     event_counts = _counts(
-        replace_partitions(attributed, layout.silver_events, "reg_date", owned_dates, _label_counts(scope)), labels
+        replace_partitions(each_event(attributed), layout.silver_events, "reg_date", owned_dates, _label_counts(scope)), labels
     )
     writes.tick(layout.silver_events)
-    stored_events = scope.select(read_parquet(spark, layout.silver_events, SILVER_EVENTS_SCHEMA))
 
     # Gold marts, from the stored survivors and the cleaned events.
     mart_counts = {}
-    # Tag counts per uid are shared by the marts; kept for the run only.
-    per_uid = tag_counts_per_uid(ce).persist()
+    per_uid = tag_counts(pairs)
     for mart, dim in preset.MART_DEFINITIONS.items():
         mart_df = build_mart(stored_surv, ce, dim, counts=per_uid)
         observed = replace_partitions(mart_df, layout.gold(mart), "reg_date", owned_dates, _label_counts(scope))
         mart_counts[mart] = _counts(observed, labels)
         writes.tick(layout.gold(mart))
 
-    per_uid.unpersist()
-
     # Quality tables under process_date.
     def quality(name: str, df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
         stamped = df.withColumn("process_date", label).select(*columns, "process_date")
@@ -292,26 +288,23 @@ def run_job(
         writes.tick(layout.quality(name))
         return _counts(observed, labels)
 
-    keys = list(scope.keys)
-    dup_counts = quality(
-        "duplicate_impression_uids", duplicate_keys(scoped, keys, "impression_count"), ["uid", "impression_count"]
-    )
+    groups = users if scope.dates is None else scoped.groupBy(*scope.keys).agg(F.count(F.lit(1)).alias("impression_count"))
+    duplicated = groups.where(F.col("impression_count") > 1)
+    dup_counts = quality("duplicate_impression_uids", duplicated, ["uid", "impression_count"])
     loser_counts = quality(
         "deduplicated_impression_rows",
         ranked_rows(scoped, keys=scope.keys, min_rank=2),
         list(preset.CLEAN_IMPRESSION_COLUMNS) + [SCORE, RANK],
     )
-    pair_counts = quality(
-        "duplicate_event_pairs",
-        duplicate_keys(stored_events, keys[:-1] + ["uid", "tag"], "event_count"),
-        ["uid", "tag", "event_count"],
-    )
-    orphans = orphan_events(ce, ci_all, hot=hot)
+    pair_counts = quality("duplicate_event_pairs", attributed.where(F.col(COUNT) > 1), ["uid", "tag", COUNT])
+    orphans = each_event(orphan_pairs(pairs, users))
     if scope.dates is not None:
         # Every daily run stores the global orphans under its own date.
         orphans = orphans.withColumn("reg_date", F.explode(F.array(*[F.lit(d).cast("date") for d in labels])))
     orphan_counts = quality("orphan_events", orphans, ["uid", "tag"])
     total_orphans = orphan_counts[labels[0]]
+    users.unpersist()
+    pairs.unpersist()
 
     rows = []
     for lab in labels:

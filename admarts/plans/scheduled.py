@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from admarts import preset
 from admarts.operators.clean import clean_events, clean_impressions, invalid_times
 from admarts.operators.dedup import survivors
-from admarts.operators.joins import lookup_join
 from admarts.operators.marts import build_mart
 from admarts.operators.quality import duplicate_uids, run_stamp
 from admarts.plans.inputs import (

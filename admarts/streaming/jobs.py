@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admarts import preset
-from admarts.operators.joins import lookup_join
-from admarts.operators.marts import DATE, _mart_aggs
+from admarts.operators.events import each_event
+from admarts.operators.marts import DATE, _mart_aggs, attribute_pairs, tag_counts
+from admarts.operators.quality import orphan_pairs
 from admarts.plans.survivors import in_schedule
 from admarts.session import work_dir
 from admarts.streaming.state import (
@@ -35,18 +36,6 @@ def _layout(spark: SparkSession, name: str) -> StreamLayout:
     return StreamLayout(work_dir(spark, name))
 
 
-def _expand(pairs: DataFrame, *carry: str) -> DataFrame:
-    """One row per event again from (uid, tag, event_count) counts."""
-    return pairs.select("uid", "tag", *carry, F.explode(F.sequence(F.lit(1), F.col("event_count"))).alias("_i")).drop("_i")
-
-
-def _tag_counts(pairs: DataFrame) -> DataFrame:
-    counted = pairs.where(F.col("uid").isNotNull() & F.col("tag").isin(*preset.TAGS))
-    return counted.groupBy("uid").agg(
-        *[F.sum(F.when(F.col("tag") == t, F.col("event_count")).otherwise(0)).alias(t) for t in preset.TAGS]
-    )
-
-
 def stream_bronze_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions landed as they arrive, stamped; the landed table read back."""
     layout = _layout(spark, "stream-bronze")
@@ -71,8 +60,7 @@ def stream_event_attribution_job(spark: SparkSession, data_dir: str) -> DataFram
     layout = _layout(spark, "stream-attribution")
     surv = spark.read.parquet(survivor_state(impression_stream(spark, data_dir), layout))
     pairs = spark.read.parquet(event_pair_state(event_stream(spark, data_dir), layout))
-    lookup = surv.where(F.col("uid").isNotNull()).select("uid", DATE)
-    return _expand(lookup_join(pairs, lookup, "uid", "inner"), DATE).select("uid", "tag", DATE)
+    return each_event(attribute_pairs(pairs, surv))
 
 
 def stream_orphan_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +68,7 @@ def stream_orphan_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _layout(spark, "stream-orphans")
     keys = spark.read.parquet(impression_key_state(impression_stream(spark, data_dir), layout)).select("uid")
     pairs = spark.read.parquet(event_pair_state(event_stream(spark, data_dir), layout))
-    return _expand(lookup_join(pairs, keys, "uid", "left_anti")).select("uid", "tag")
+    return each_event(orphan_pairs(pairs, keys)).select("uid", "tag")
 
 
 def stream_hardware_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +76,7 @@ def stream_hardware_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _layout(spark, "stream-hw-mart")
     surv = spark.read.parquet(survivor_state(impression_stream(spark, data_dir), layout))
     pairs = spark.read.parquet(event_pair_state(event_stream(spark, data_dir), layout))
-    joined = surv.select("uid", DATE, "hardware").join(_tag_counts(pairs), "uid", "left")
+    joined = surv.select("uid", DATE, "hardware").join(tag_counts(pairs), "uid", "left")
     return joined.groupBy(DATE, "hardware").agg(*_mart_aggs(preset.TAGS))
 
 
@@ -98,7 +86,7 @@ def stream_daily_site_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     imps = impression_stream(spark, data_dir)
     surv = spark.read.parquet(survivor_state(imps, layout, keys=("reg_date", "uid"), name="daily_survivors"))
     pairs = spark.read.parquet(event_pair_state(event_stream(spark, data_dir), layout))
-    joined = in_schedule(surv).select("uid", DATE, "site_id").join(_tag_counts(pairs), "uid", "left")
+    joined = in_schedule(surv).select("uid", DATE, "site_id").join(tag_counts(pairs), "uid", "left")
     return joined.groupBy(DATE, "site_id").agg(*_mart_aggs(preset.TAGS))
 
 
