@@ -20,8 +20,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +136,12 @@ class _Writes:
             raise RunStopped(f"stopped after writing {name}")
 
 
+def _together(*steps: Callable):
+    """The results of independent steps, run side by side: small ones leave most of a cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
+
+
 def add_ingest_metadata(df: DataFrame, source_file: str, ingestion_ts=None) -> DataFrame:
     """Append ``ingestion_ts`` (one value for the whole landing) and ``source_file``."""
     ts = F.lit(ingestion_ts).cast("timestamp") if ingestion_ts is not None else F.current_timestamp()
@@ -163,15 +171,18 @@ def land_raw(
         imp, ev = spark.read.parquet(imp_path), spark.read.parquet(ev_path)
         return imp, ev, {"impressions_input_rows": imp.count(), "events_input_rows": ev.count()}
     save_table(tables.limit(0), marker)
-    counts = {}
-    for df, path, name, metric in (
-        (impressions, imp_path, preset.IMPRESSIONS_SOURCE_NAME, "impressions_input_rows"),
-        (events, ev_path, preset.EVENTS_SOURCE_NAME, "events_input_rows"),
-    ):
-        landed = add_ingest_metadata(df, name)
-        counts[metric] = save_table(landed, path, metrics=[F.count(F.lit(1)).alias("rows")])["rows"]
+
+    def land(df: DataFrame, path: str, name: str) -> int:
+        rows = save_table(add_ingest_metadata(df, name), path, metrics=[F.count(F.lit(1)).alias("rows")])["rows"]
         if writes:
             writes.tick(path)
+        return rows
+
+    imp_rows, ev_rows = _together(
+        lambda: land(impressions, imp_path, preset.IMPRESSIONS_SOURCE_NAME),
+        lambda: land(events, ev_path, preset.EVENTS_SOURCE_NAME),
+    )
+    counts = {"impressions_input_rows": imp_rows, "events_input_rows": ev_rows}
     save_table(tables, marker)
     return spark.read.parquet(imp_path), spark.read.parquet(ev_path), counts
 
@@ -271,13 +282,13 @@ def run_job(
     writes.tick(layout.silver_events)
 
     # Gold marts, from the stored survivors and the cleaned events.
-    mart_counts = {}
     per_uid = tag_counts(pairs)
-    for mart, dim in preset.MART_DEFINITIONS.items():
-        mart_df = build_mart(stored_surv, ce, dim, counts=per_uid)
-        observed = replace_partitions(mart_df, layout.gold(mart), "reg_date", owned_dates, _label_counts(scope))
-        mart_counts[mart] = _counts(observed, labels)
+
+    def gold(mart: str, dimension: str) -> dict[str, int]:
+        rows = build_mart(stored_surv, ce, dimension, counts=per_uid)
+        observed = replace_partitions(rows, layout.gold(mart), "reg_date", owned_dates, _label_counts(scope))
         writes.tick(layout.gold(mart))
+        return _counts(observed, labels)
 
     # Quality tables under process_date.
     def quality(name: str, df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
@@ -290,18 +301,19 @@ def run_job(
 
     groups = users if scope.dates is None else scoped.groupBy(*scope.keys).agg(F.count(F.lit(1)).alias("impression_count"))
     duplicated = groups.where(F.col("impression_count") > 1)
-    dup_counts = quality("duplicate_impression_uids", duplicated, ["uid", "impression_count"])
-    loser_counts = quality(
-        "deduplicated_impression_rows",
-        ranked_rows(scoped, keys=scope.keys, min_rank=2),
-        list(preset.CLEAN_IMPRESSION_COLUMNS) + [SCORE, RANK],
-    )
-    pair_counts = quality("duplicate_event_pairs", attributed.where(F.col(COUNT) > 1), ["uid", "tag", COUNT])
     orphans = each_event(orphan_pairs(pairs, users))
     if scope.dates is not None:
         # Every daily run stores the global orphans under its own date.
         orphans = orphans.withColumn("reg_date", F.explode(F.array(*[F.lit(d).cast("date") for d in labels])))
-    orphan_counts = quality("orphan_events", orphans, ["uid", "tag"])
+    ranked = [*preset.CLEAN_IMPRESSION_COLUMNS, SCORE, RANK]
+    dup_counts, loser_counts, pair_counts, orphan_counts, *gold_counts = _together(
+        lambda: quality("duplicate_impression_uids", duplicated, ["uid", "impression_count"]),
+        lambda: quality("deduplicated_impression_rows", ranked_rows(scoped, keys=scope.keys, min_rank=2), ranked),
+        lambda: quality("duplicate_event_pairs", attributed.where(F.col(COUNT) > 1), ["uid", "tag", COUNT]),
+        lambda: quality("orphan_events", orphans, ["uid", "tag"]),
+        *[partial(gold, mart, dimension) for mart, dimension in preset.MART_DEFINITIONS.items()],
+    )
+    mart_counts = dict(zip(preset.MART_DEFINITIONS, gold_counts))
     total_orphans = orphan_counts[labels[0]]
     users.unpersist()
     pairs.unpersist()

@@ -170,10 +170,13 @@ def export_csv(
     return True
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read an exported CSV folder back as text: unquoted empty is NULL, ``""`` is ''."""
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], sort_col: str = "reg_date") -> DataFrame:
+    """Read an exported CSV folder back as text: unquoted empty is NULL, ``""`` is ''.
+
+    Spark takes large files first, so the order of the export is restored.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
@@ -186,3 +189,4 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
         .option("emptyValue", "")
         .csv(path)
     )
+    return rows.orderBy(F.col(sort_col).asc_nulls_first()) if sort_col in columns else rows
