@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,6 @@ from pyspark.sql import types as T
 # Work is done on slices of about this many text bytes, so memory does not grow with a batch.
 SLICE_BYTES = 2 << 20
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (a bijection), so that every output bit depends on every input bit."""
@@ -22,7 +21,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -49,15 +47,19 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word's bytes."""
+    """A 64-bit hash of every word's bytes, from BLAKE2, for which nobody can make up two words that clash.
+
+    Each distinct word is hashed once.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    within = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    powers = np.cumprod(np.full(lengths.max(), _BASE | np.uint64(1), np.uint64))
-    values = _BYTE_VALUE[data[within + np.repeat(starts, lengths)]] * powers[within]
-    return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+    bounds = np.append(0, np.cumsum(lengths))
+    letters = gather(data, starts, lengths)
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+    coded = words.dictionary_encode()
+    digests = b"".join(blake2b(word, digest_size=8).digest() for word in coded.dictionary.to_pylist())
+    return np.frombuffer(digests, np.uint64)[coded.indices.to_numpy()]
 
 
 def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -73,7 +73,7 @@ def test_exact_groups_falls_back_when_identifiers_clash(docs, monkeypatch):
 
 @pytest.mark.parametrize("rule", [jaccard_join.Rule(3, 90), jaccard_join.Rule(5, 80)])
 def test_similar_groups(docs, texts, empty, rule, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 900)
+    monkeypatch.setattr(jaccard_join, "PIVOT_SETS", 3)
     sets = {}
     for i, t in texts.items():
         w = (t or "").encode().lower().split()
@@ -89,6 +89,24 @@ def test_similar_groups(docs, texts, empty, rule, monkeypatch):
     assert jaccard_join.similar_groups(empty, rule).count() == 0
 
 
+def test_words_made_to_clash_stay_apart(spark):
+    # Two words that share every polynomial hash modulo a power of two.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{passage} {one} {passage}"), (2, f"{passage} {other} {passage}")], "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.similar_groups(docs, jaccard_join.Rule(3, 90)).collect()} == {1, 2}
+    assert {r.n_removed for r in substring_dedup.remove_repeats(docs).collect()} == {0}
+
+
+def test_many_near_copies_of_short_texts(spark):
+    words = F.sequence(F.lit(1), F.lit(12))
+    notice = lambda i: F.concat_ws(" ", F.transform(words, lambda w: F.when(w == 6, F.concat(F.lit("order"), i)).otherwise(w.cast("string"))))
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), notice((F.col("id") / 2).cast("int").cast("string")).alias("text"))
+    found = jaccard_join.similar_groups(docs, jaccard_join.Rule(3, 90))
+    assert found.where("component_id <> doc_id - doc_id % 2").isEmpty()
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 40)] + [(3, 50), (50, 51)], "node long, other long")
     got = {r.node: r.component for r in components(links).collect()}
