@@ -13,12 +13,10 @@ segments, so similar sets agree entirely on some segment.
 * In the lowest band sets differ in one shingle at most.  There the whole set
   is one segment, indexed with all sets that lack one of its shingles.
 
-Of the sets that share a segment, each is compared exactly with the smallest,
-the pivot, and linked with it if they are similar.  If a set is not, then it
-can be similar to another of these sets only if they share shingles that the
-pivot lacks, because the pivot is no larger than either.  So sets are grouped
-anew by such shingles, with a pivot of their own, until no group is left.  A
-thousand near copies thus take a thousand comparisons each time, not a million.
+Sets that share an indexed segment are compared exactly, block by block.  A
+comparison reports which sets hang together, not every pair.  Each block is
+first compared with one hub, the lower block it meets most; other blocks that
+meet are compared only where that left their sets in different components.
 """
 
 from __future__ import annotations
@@ -36,8 +34,9 @@ from admarts.llm.runs import repeated_keys
 from admarts.llm.skew import attach_groups
 from admarts.llm.tables import stored
 
-# A pivot is sent once to every so many sets that are compared with it.
-PIVOT_SETS = 500
+# Blocks hold about this many shingles in total, and this many sets, at most.
+BLOCK_SHINGLES = 100_000
+BLOCK_SETS = 2_000
 
 
 @dataclass(frozen=True)
@@ -149,7 +148,7 @@ def _describe(rule: Rule):
 
 
 def _indexed(one_each: DataFrame, rule: Rule) -> DataFrame:
-    """The sets (``doc_id``, ``size``) under every segment (``key``) that two similar sets could agree on first."""
+    """The sets (``doc_id``, ``size``) under every segment (``sign``) that two similar sets could agree on first."""
     size = F.col("size")
     bands = [int(b) for b in rule.layouts(2**30)]
     layout = F.size(F.filter(F.array(*map(F.lit, bands)), lambda b: b <= F.abs("size")))
@@ -164,47 +163,44 @@ def _indexed(one_each: DataFrame, rule: Rule) -> DataFrame:
     unshared = F.when(lowest, size + 1).otherwise(spread) - F.size("signs")
     needed = F.when(lowest, size + 1).otherwise(F.expr(f"abs(size) * {100 - rule.percent} div {rule.percent} + 1"))
     first = F.slice("signs", F.lit(1), F.greatest(needed - unshared, F.lit(0)).cast("int"))
-    return shared.withColumn("first", first).select("doc_id", F.explode("first").alias("key"), F.abs("size").alias("size"))
-
-
-def _links(groups: DataFrame, contents: DataFrame, rule: Rule) -> DataFrame:
-    """Links (``node``, ``other``) that connect all similar sets of every group.
-
-    ``groups`` lists the sets (``doc_id``, ``size``) under a ``key``, and
-    ``contents`` has the ordered ``shingles`` of every set.
-    """
-    found = []
-    while True:
-        groups = stored(groups, "groups")
-        smallest = F.min(F.struct("size", F.col("doc_id").alias("pivot")))
-        pivots = stored(groups.groupBy("key").agg(smallest.alias("p"), F.count(F.lit(1)).alias("sets")).where("sets > 1"), "pivots")
-        if pivots.isEmpty():
-            break
-        part = F.pmod(F.xxhash64("doc_id"), F.expr(f"sets div {PIVOT_SETS} + 1")).alias("part")
-        pairs = attach_groups(groups, pivots, "key", "sets").where("doc_id <> p.pivot").select("doc_id", "p.pivot", part)
-        pairs = stored(pairs.groupBy("doc_id", "pivot").agg(F.min("part").alias("part")), "pairs")
-        sent = pairs.select("pivot", "part").distinct().join(contents.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("others")), "pivot")
-        both = pairs.join(contents, "doc_id").join(sent, ["pivot", "part"])
-
-        both = both.select("doc_id", "pivot", F.size("shingles").alias("size"), F.size("others").alias("least"), F.array_except("shingles", "others").alias("lacking"))
-        overlap = F.col("size") - F.size("lacking")
-        similar = 100 * overlap >= rule.percent * (F.col("least") + F.size("lacking"))
-        # So many shingles must two similar sets share besides the pivot's; one of them is among the first few.
-        partner = F.greatest("least", F.ceil(F.col("size") * rule.percent / 100))
-        besides = F.ceil(rule.percent * (F.col("size") + partner) / (100 + rule.percent)) - overlap
-        first = F.slice("lacking", F.lit(1), F.greatest(F.size("lacking") - besides + 1, F.lit(0)).cast("int"))
-        compared = both.select("doc_id", "pivot", "size", similar.alias("similar"), F.when(similar, F.col("lacking")).otherwise(first).alias("lacking"))
-        compared = stored(compared, "compared")
-        found.append(compared.where("similar").select(F.col("doc_id").alias("node"), F.col("pivot").alias("other")))
-        left = compared.select("doc_id", "size", "similar", "pivot", F.explode("lacking").alias("shingle"))
-        left = left.select("doc_id", "size", "similar", F.xxhash64("pivot", "shingle").alias("key"))
-        # Sets that are all similar to the pivot are linked already.
-        open_keys = left.groupBy("key").agg(F.count(F.lit(1)).alias("sets"), F.bool_and("similar").alias("linked")).where("sets > 1 and not linked")
-        groups = left.join(open_keys, "key", "left_semi").select("key", "doc_id", "size")
-    links = contents.sparkSession.createDataFrame([], "node long, other long")
-    for part in found:
-        links = links.unionByName(part)
-    return links
+    return shared.withColumn("first", first).select("doc_id", F.explode("first").alias("sign"), F.abs("size").alias("size"))
+
+
+def _linked(rule: Rule):
+    """Within one block pair: the components that similar sets join, each with the smallest it joins."""
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, first = np.unique(table.column("doc_id").to_numpy(), return_index=True)
+        sets = table.column("shingles").combine_chunks().take(pa.array(first))
+        sizes = pa.compute.list_value_length(sets).to_numpy()
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        _, item, often = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = often[item] > 1
+        column = (np.cumsum(often > 1) - 1)[item[shared]]
+        owner, overlap = owner[shared], np.zeros((len(ids), len(ids)), np.float32)
+        for low in range(0, int(column.max(initial=-1)) + 1, 4096):
+            here = (column >= low) & (column < low + 4096)
+            incidence = np.zeros((len(ids), 4096), np.float32)
+            incidence[owner[here], column[here] - low] = 1
+            overlap += incidence @ incidence.T
+        union = sizes[:, None] + sizes - overlap
+        similar = 100 * overlap.astype(np.int64) >= rule.percent * union.astype(np.int64)
+        label = np.arange(len(ids))
+        while True:
+            lower = np.where(similar, label, len(ids)).min(axis=1, initial=len(ids))
+            lower = np.minimum(lower, label)
+            if (lower == label).all():
+                break
+            label = lower
+        component = table.column("component").to_numpy()[first]
+        lowest = component.copy()
+        np.minimum.at(lowest, label, component)
+        joined = np.stack([component, lowest[label]], axis=1)
+        joined = np.unique(joined[joined[:, 0] != joined[:, 1]], axis=0)
+        return pa.table({"node": joined[:, 0], "other": joined[:, 1]})
+
+    return link
 
 
 def similar_groups(df: DataFrame, rule: Rule = Rule(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -225,12 +221,43 @@ def similar_groups(df: DataFrame, rule: Rule = Rule(), key: str = "doc_id", text
     firsts = sets.where("first is not null").select(F.col("first").alias("doc_id"), "same")
     one_each = described.join(firsts, ["doc_id", "same"], "left_semi").dropDuplicates(["doc_id", "same"])
     indexed = stored(_indexed(one_each, rule), "index")
-    indexed = indexed.join(indexed.groupBy("key").count().where("count > 1"), "key", "left_semi")
-
+    indexed = indexed.join(indexed.groupBy("sign").count().where("count > 1"), "sign", "left_semi")
+
+    # Sets are put in blocks with those that share their first segment; a full block is split.
+    home = indexed.groupBy("doc_id").agg(F.min("sign").alias("home"), F.max("size").alias("size"))
+    home = stored(home, "homes")
+    parts = F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS))
+    weight = home.groupBy("home").agg(F.count(F.lit(1)).alias("sets"), parts.alias("parts"))
+    placed = attach_groups(home, stored(weight, "home-sizes"), "home", "sets")
+    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    placed = stored(placed.select("doc_id", block.alias("block")), "blocks")
+
+    texts = rows.join(placed, "doc_id").dropDuplicates(["doc_id"])
     build = lambda: lambda column: [_lists(*shingle_sets(column, rule.words)).cast(pa.list_(pa.uint64())).view(pa.list_(pa.int64()))]
-    texts = rows.join(stored(indexed.select("doc_id").distinct(), "compared-sets"), "doc_id").dropDuplicates(["doc_id"])
-    contents = stored(add_columns(texts, "text", build, "shingles array<long>", keep=["doc_id"]), "contents")
-    links = _links(indexed, contents, rule)
+    contents = add_columns(texts, "text", build, "shingles array<long>", keep=["doc_id", "block"]).withColumnRenamed("block", "of")
+
+    def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        members = pairs.select("block", "with", F.explode(F.array_distinct(F.array("block", "with"))).alias("of"))
+        together = members.join(sets, "of").groupBy("block", "with")
+        return together.applyInArrow(_linked(rule), "node long, other long")
+
+    met = stored(indexed.join(placed, "doc_id").select("sign", "block", "doc_id"), "meetings")
+    hubs = met.groupBy("sign").agg(F.min("block").alias("hub"))
+    shared = met.select("sign", "block").distinct().join(hubs, "sign").groupBy("block", "hub").count()
+    closest = F.max_by("hub", F.struct(F.col("hub") < F.col("block"), "count", "hub"))
+    hub_pairs = stored(shared.groupBy(F.col("block").alias("with")).agg(closest.alias("block")), "block-pairs")
+    joined = components(compared(hub_pairs, contents.withColumn("component", F.col("doc_id"))))
+
+    names = joined.withColumnRenamed("node", "doc_id")
+    component = F.coalesce("component", "doc_id")
+    spread = met.join(names, "doc_id", "left").groupBy("sign", "block").agg(F.min(component).alias("low"), F.max(component).alias("high"))
+    apart = spread.groupBy("sign").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    spread = stored(spread.join(apart, "sign", "left_semi"), "apart")
+    others = spread.select("sign", F.col("block").alias("with"), F.col("low").alias("low2"), F.col("high").alias("high2"))
+    pairs = spread.join(others, "sign").where("block <= with and least(low, low2) < greatest(high, high2)")
+    pairs = stored(pairs.select("block", "with").distinct().join(hub_pairs, ["block", "with"], "left_anti"), "block-pairs")
+    late = compared(pairs, contents.join(names, "doc_id", "left").withColumn("component", component))
+    links = joined.select("node", F.col("component").alias("other")).unionByName(late)
 
     found = components(links).withColumnRenamed("node", "first")
     groups = sets.join(found, "first", "left").select("same", "copies", F.coalesce("component", "first").alias("component"))
