@@ -13,6 +13,7 @@ matches are most likely.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from math import exp, log
 
@@ -148,7 +149,7 @@ def best_segments(spans: list[Span], scores: list[float]) -> list[Span]:
     ends = [0] + [spans[i][1] for i in order]
     best, taken = [0.0], [None]
     for n, i in enumerate(order, 1):
-        free = int(np.searchsorted(ends[:n], spans[i][0], "right")) - 1
+        free = bisect_right(ends, spans[i][0], 0, n) - 1
         total = best[free] + scores[i]
         better = total > best[-1]
         best.append(total if better else best[-1])
@@ -204,12 +205,24 @@ def fit(texts: list[str]) -> np.ndarray:
 
 def added_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     """The entities the model finds outside the pattern matches."""
-    found = []
+    found, ordered, at, inside = [], sorted(base), 0, []
+    # Places and matches both ascend, so each match is looked at only near the places it touches.
     for start, end in places(text):
-        inside = [b for b in base if b[0] < end and b[1] > start]
+        while at < len(ordered) and ordered[at][0] < end:
+            inside.append(ordered[at])
+            at += 1
+        inside = [b for b in inside if b[1] > start]
         if end - start < 7 or any(b[0] <= start and b[1] >= end for b in inside):
             continue
-        spans = [s for s in candidates(text, start, end) if all(s[1] <= b[0] or s[0] >= b[1] for b in inside)]
+        taken, until = [], []
+        for b in inside:
+            if until and b[0] < until[-1]:
+                until[-1] = max(until[-1], b[1])
+            else:
+                taken.append(b[0])
+                until.append(b[1])
+        last = lambda s: bisect_left(taken, s[1]) - 1
+        spans = [s for s in candidates(text, start, end) if last(s) < 0 or until[last(s)] <= s[0]]
         if spans:
             found += best_segments(spans, [float(weights[s[2]] @ features(text, s)) for s in spans])
     return found

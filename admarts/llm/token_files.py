@@ -105,7 +105,8 @@ def write_token_files(
     rows = df.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"), "text")
     coded = add_columns(rows, "text", prepare, "n_tokens long, before long, tokens array<int>", keep=["doc_id"])
-    writer = coded.write.option("parquet.writer.version", "PARQUET_2_0").option("parquet.block.size", row_group_bytes)
+    # One file per task, as ``before`` counts from the start of both.
+    writer = coded.write.option("maxRecordsPerFile", 0).option("parquet.writer.version", "PARQUET_2_0").option("parquet.block.size", row_group_bytes)
     for column in ("doc_id", "before"):
         writer = writer.option(f"parquet.enable.dictionary#{column}", "false")
     writer.parquet(path)

@@ -168,7 +168,10 @@ def test_byte_bpe_matches_reference_library_and_round_trips(docs, texts, empty):
 def test_token_files(spark, docs, texts, empty):
     definition = f"{TOKENIZERS}/word_bpe_49k.json"
     path = work_dir(spark, "test-tokens")
+    # A session's limit on rows per file must not shift the places.
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 5)
     token_files.write_token_files(docs, path, definition, 2)
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     tokenizer, start = Tokenizer.from_file(definition), 0
     rows = token_files.read_token_files(spark, path).withColumn("crc", token_files.ids_crc32("tokens")).orderBy("doc_id").collect()
     for row, text in zip(rows, texts.values(), strict=True):
@@ -180,6 +183,14 @@ def test_token_files(spark, docs, texts, empty):
     assert token_files.read_token_files(spark, path + "-empty").count() == 0
 
 
+def test_personal_data_in_a_text_full_of_addresses():
+    # Made-up addresses; a scan that looks at all matches for every place would take minutes.
+    text = " ".join(f"user{i}@mail.example, 10.0.0.{i % 256};" for i in range(20_000))
+    base = pii.pattern_spans(text)
+    assert len(base) == 40_000
+    assert pii.added_spans(text, base, np.ones((len(pii.KINDS), pii.N_FEATURES))) == []
+
+
 def test_mix_reaches_targets(spark, empty):
     rnd = random.Random(2)
     rows = [(i, "w " * rnd.randint(0, 60), "en", rnd.choice(["a", "a", "a", "b", None]), None, "", 0) for i in range(900)]
