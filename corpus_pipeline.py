@@ -42,9 +42,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
     mixed = mixing.mix_sources(docs, mixing.cycled_weights(docs)).select("doc_id", "copies")
     copies = stored(mixed.where("doc_id is not null and copies <> 1").dropDuplicates(["doc_id"]), "copies")
-    counted = docs.join(copies, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
-    repeated = counted.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(docs.columns)
+    # The document travels as one value, so that no column of its can clash.
+    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    times = F.coalesce("copies", F.lit(1)).cast("int")
+    counted = rows.join(copies, "doc_id", "left").withColumn("copies", times).where("copies > 0")
+    return counted.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from admarts.plans import cleaning, landing, marts, monitoring, scheduled, survivors
+from admarts.plans import cleaning, inspection, landing, marts, monitoring, reports, scheduled, survivors
 from admarts.streaming import jobs as streams
 
 CASES = {
@@ -37,6 +37,13 @@ CASES = {
     "zero_filled_join": (marts.zero_filled_join_job, marts.ZERO_FILLED_JOIN_SQL),
     "backfill_marts": (marts.backfill_marts_job, marts.BACKFILL_MARTS_SQL),
     "daily_duplicate_event_pairs": (marts.daily_duplicate_event_pairs_job, marts.DAILY_DUPLICATE_EVENT_PAIRS_SQL),
+    "mart_cube": (reports.mart_cube_job, reports.MART_CUBE_SQL),
+    "site_daily_trend": (reports.site_daily_trend_job, reports.SITE_DAILY_TREND_SQL),
+    "orphan_causes": (reports.orphan_causes_job, reports.ORPHAN_CAUSES_SQL),
+    "mart_restatements": (reports.mart_restatements_job, reports.MART_RESTATEMENTS_SQL),
+    "stored_tables_profile": (inspection.stored_tables_profile_job, inspection.STORED_TABLES_PROFILE_SQL),
+    "enrich_events": (marts.enrich_events_job, marts.ENRICH_EVENTS_SQL),
+    "daily_attributed_events": (marts.daily_attributed_events_job, marts.DAILY_ATTRIBUTED_EVENTS_SQL),
     "csv_scan": (landing.csv_scan_job, landing.CSV_SCAN_SQL),
     "header_validation": (landing.header_validation_job, landing.HEADER_VALIDATION_SQL),
     "required_columns": (landing.required_columns_job, landing.REQUIRED_COLUMNS_SQL),
