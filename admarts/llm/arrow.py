@@ -47,19 +47,26 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word's bytes, from BLAKE2, for which nobody can make up two words that clash.
+    """A 64-bit hash of every word's bytes; nobody can make up two words that clash.
 
-    Each distinct word is hashed once.
+    Words of up to seven bytes are numbers themselves, so they never clash
+    among each other.  Longer ones get a BLAKE2 hash, once per distinct word.
     """
-    if not len(starts):
-        return np.zeros(0, np.uint64)
     lengths = ends - starts
-    bounds = np.append(0, np.cumsum(lengths))
-    letters = gather(data, starts, lengths)
-    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
-    coded = words.dictionary_encode()
-    digests = b"".join(blake2b(word, digest_size=8).digest() for word in coded.dictionary.to_pylist())
-    return np.frombuffer(digests, np.uint64)[coded.indices.to_numpy()]
+    values = lengths.astype(np.uint64) << np.uint64(56)
+    for i in range(7):
+        there = np.flatnonzero(lengths > i)
+        values[there] |= data[starts[there] + i].astype(np.uint64) << np.uint64(8 * i)
+    hashes = mix(values)
+    long = np.flatnonzero(lengths > 7)
+    if len(long):
+        bounds = np.append(0, np.cumsum(lengths[long]))
+        letters = gather(data, starts[long], lengths[long])
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(long), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+        coded = words.dictionary_encode()
+        digests = b"".join(blake2b(word, digest_size=8).digest() for word in coded.dictionary.to_pylist())
+        hashes[long] = np.frombuffer(digests, np.uint64)[coded.indices.to_numpy()]
+    return hashes
 
 
 def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
