@@ -12,17 +12,23 @@ from __future__ import annotations
 
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from admarts.llm.arrow import add_columns, gather
+from admarts.llm.arrow import add_columns, gather, string_bytes, word_spans
 
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 1_000_000
+
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
+_MARK[list(b".,;:!?")] = True
 
 
 class _Numbers(dict):
@@ -35,37 +41,62 @@ class _Numbers(dict):
 
 
 class WordTokenizer:
-    """Encodes texts word by word and remembers words, for tokenizers that never join text across a space."""
+    """Encodes texts word by word and remembers words.
+
+    It serves tokenizers that lower-case, drop white space and never join
+    text across it, nor letters with a mark that ends a word.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        # Words of plain letters need no normalizing or splitting, which takes half the time.
+        self.letters = Tokenizer(self.tokenizer.model)
         self.forget()
 
     def forget(self) -> None:
-        self.known = _Numbers({"": 0})
+        self.known = _Numbers()
         self.ids = np.zeros(0, np.int32)
-        self.first, self.count = np.zeros(1, np.int64), np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each closed by ``end_id``, and the number of ids of each text."""
+        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        plain = np.array([w.isascii() and w.isalpha() for w in words])
+        coded = np.empty(len(words), object)
+        for tokenizer, which in ((self.letters, plain), (self.tokenizer, ~plain)):
+            at = np.flatnonzero(which).tolist()
+            batch = [words[i].lower() if tokenizer is self.letters else words[i] for i in at]
+            for i, encoding in zip(at, tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
+                coded[i] = encoding.ids
+        counts = np.fromiter(map(len, coded), np.int64, len(words))
+        self.first = np.append(self.first, len(self.ids) + np.cumsum(counts) - counts)
+        self.count = np.append(self.count, counts)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), np.int32, counts.sum()))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each closed by ``end_id``, and the number of ids of each text.
+
+        Only the distinct words of ``texts`` are looked up in Python.
+        """
         if len(self.known) > _KEPT_WORDS:
             self.forget()
-        words: list[str] = []
-        ends = []
-        for text in texts:
-            words += text.replace("\n", " ").split(" ")
-            ends.append(len(words))
+        data, bounds = string_bytes(texts)
+        starts, ends, _ = word_spans(data, bounds)
+        # A closing mark is a word of its own, so that a word is the same with and without it.
+        marks = (ends - 1)[ends - starts > 1]
+        marks = marks[_MARK[data[marks]] & _LETTER[data[marks - 1]]]
+        starts = np.sort(np.append(starts, marks))
+        # Each word reaches to the next one's start, so the texts' bytes serve without a copy.
+        offsets = np.append(starts, len(data))
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+        words = pc.ascii_trim_whitespace(words).dictionary_encode()
         self.known.new = new = []
-        which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self.known.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(words.dictionary))
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            counts = np.array([len(c) for c in coded], np.int64)
-            self.first = np.append(self.first, len(self.ids) + np.cumsum(counts) - counts)
-            self.count = np.append(self.count, counts)
-            self.ids = np.append(self.ids, np.array([i for c in coded for i in c], np.int32))
-        totals = np.append(0, np.cumsum(self.count[which]))[ends]
-        ids = np.insert(gather(self.ids, self.first[which], self.count[which]), totals, end_id)
-        return ids, np.diff(totals, prepend=0) + 1
+            self._learn(new)
+        which = numbers[words.indices.to_numpy()]
+        counts = self.count[which]
+        totals = np.append(0, np.cumsum(counts))[np.searchsorted(starts, bounds)]
+        ids = np.insert(gather(self.ids, self.first[which], counts), totals[1:], end_id)
+        return ids, np.diff(totals) + 1
 
 
 @lru_cache(maxsize=2)
@@ -95,7 +126,7 @@ def write_token_files(
 
         def encode(texts: pa.Array) -> list:
             nonlocal before
-            ids, counts = tokenizer.encode([t or "" for t in texts.to_pylist()], end_id)
+            ids, counts = tokenizer.encode(texts, end_id)
             starts = before + np.cumsum(counts) - counts
             before += int(counts.sum())
             return [pa.array(counts), pa.array(starts), pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids)]
@@ -129,7 +160,7 @@ def ids_crc32(tokens: str):
 
     def crc(lists: pa.Array) -> pa.Array:
         data = memoryview(lists.flatten().to_numpy().astype("<u4").tobytes())
-        bounds = np.append(0, np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False))).astype(int) * 4
+        bounds = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))).astype(int) * 4
         return pa.array([zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
 
     return F.arrow_udf(crc, "long")(F.col(tokens))
