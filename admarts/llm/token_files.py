@@ -146,13 +146,14 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The files' rows with ``start``: the number of ids of all documents before this one.
 
-    Only counts are read to place the files one after the other; that table has one row per file.
+    Only counts are read to place the files one after the other; that table has one row per file,
+    so it is sent to every task and the ids stay where they are.
     """
     files = spark.read.parquet(path).withColumn("file", F.col("_metadata.file_name"))
     sizes = files.groupBy("file").agg(F.sum("n_tokens").alias("size"), F.min("doc_id").alias("lowest"))
     order = W.orderBy(F.col("lowest").asc_nulls_first(), "file").rowsBetween(W.unboundedPreceding, -1)
     bases = sizes.select("file", F.coalesce(F.sum("size").over(order), F.lit(0)).alias("base"))
-    return files.join(bases, "file").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "tokens")
+    return files.join(F.broadcast(bases), "file").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "tokens")
 
 
 def ids_crc32(tokens: str):
