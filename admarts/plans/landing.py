@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from admarts.plans.inputs import LANDING_LINES, read_table
+from admarts.plans.runs import Layout
+from admarts.session import work_dir
 from admarts.sources import landing
+from admarts.sources.storage import read_parquet, save_table
 
 _LINES = "SELECT * FROM landing_lines"
 _KIND = (
@@ -83,3 +86,18 @@ def bad_integer_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory of delivered files: lines, records, blank lines, line endings."""
     return landing.file_summary(_lines(spark, data_dir))
+
+
+def store_quarantine_counts(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Store the quarantine counts of the given deliveries beside the run's audits and return all that are stored.
+
+    Only the delivery dates among ``lines`` are replaced.
+    """
+    counts, path = landing.quarantine_counts(lines), layout.quality("quarantine_counts")
+    save_table(counts, path, by=["process_date"], replace="partitions")
+    return read_parquet(lines.sparkSession, path, counts.schema)
+
+
+def daily_quarantine_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery date: impression records, and how many were malformed in which way."""
+    return store_quarantine_counts(_lines(spark, data_dir), Layout(work_dir(spark, "quarantine")))

@@ -8,11 +8,14 @@ with Spark's regular expressions, never collected or re-assembled.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admarts import preset
+from admarts.functions import parse_date_text, parse_time
 
 # Declared columns per file kind.
 DECLARED = {"impressions": preset.IMPRESSION_COLUMNS, "tags": preset.EVENT_COLUMNS}
@@ -125,6 +128,11 @@ def events_source(lines: DataFrame) -> DataFrame:
     return typed_records(source_records(lines, "tags"), preset.EVENT_COLUMNS)
 
 
+def is_bad_integer(field: Column) -> Column:
+    """True for a field that holds something other than a 32-bit integer; an empty one holds nothing."""
+    return field.isNotNull() & (field != "") & (~field.rlike(INTEGER_TEXT) | field.try_cast("int").isNull())
+
+
 def bad_integer_fields(lines: DataFrame) -> DataFrame:
     """Integer fields of impression records that are present but not 32-bit integers."""
     recs = source_records(lines, "impressions")
@@ -133,9 +141,29 @@ def bad_integer_fields(lines: DataFrame) -> DataFrame:
         *[F.struct(F.lit(c).alias("column_name"), F.get(F.col("fields"), i).alias("value")) for c, i in positions.items()]
     )
     exploded = recs.select("file_name", "line_no", F.inline(cells))
-    v = F.col("value")
-    bad = v.isNotNull() & (v != "") & (~v.rlike(INTEGER_TEXT) | v.try_cast("int").isNull())
-    return exploded.where(bad)
+    return exploded.where(is_bad_integer(F.col("value")))
+
+
+def delivery_date(file_name: str) -> Column:
+    """The ``yyyyMMdd`` that follows the kind in an impression file's name as ``yyyy-MM-dd``; NULL if it is no date."""
+    digits = F.regexp_extract(file_name, r"(?:^|/)impressions_([0-9]{8})[^/]*\z", 1)
+    return parse_date_text(F.regexp_replace(digits, r"^(....)(..)(..)\z", "$1-$2-$3")).cast("string")
+
+
+def quarantine_counts(lines: DataFrame) -> DataFrame:
+    """Per delivery date: impression records, and those with a malformed display time or integer field.
+
+    ``quarantined`` counts a record once, however much is wrong with it.
+    """
+    field = lambda name: F.get(F.col("fields"), preset.IMPRESSION_COLUMNS.index(name))
+    time = field("reg_time")
+    judged = source_records(lines, "impressions").select(
+        delivery_date("file_name").alias("process_date"),
+        (time.isNotNull() & (time != "") & parse_time(time)[0].isNull()).alias("time"),
+        reduce(or_, [F.coalesce(is_bad_integer(field(c)), F.lit(False)) for c in preset.INTEGER_COLUMNS]).alias("integer"),
+    )
+    counts = {"invalid_times": F.col("time"), "bad_integers": F.col("integer"), "quarantined": F.coalesce("time", F.lit(False)) | F.col("integer")}
+    return judged.groupBy("process_date").agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(n) for n, c in counts.items()])
 
 
 def file_summary(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from admarts.plans import cleaning, inspection, landing, marts, monitoring, reports, scheduled, survivors
+from admarts.plans import cleaning, inspection, landing, marts, monitoring, reliability, reports, samples, scheduled, survivors
 from admarts.streaming import jobs as streams
 
 CASES = {
@@ -41,6 +41,9 @@ CASES = {
     "site_daily_trend": (reports.site_daily_trend_job, reports.SITE_DAILY_TREND_SQL),
     "orphan_causes": (reports.orphan_causes_job, reports.ORPHAN_CAUSES_SQL),
     "mart_restatements": (reports.mart_restatements_job, reports.MART_RESTATEMENTS_SQL),
+    "mart_maturity": (reliability.mart_maturity_job, reliability.MART_MATURITY_SQL),
+    "single_user_figures": (reliability.single_user_figures_job, reliability.SINGLE_USER_FIGURES_SQL),
+    "shareable_sample": (samples.shareable_sample_job, samples.SHAREABLE_SAMPLE_SQL),
     "stored_tables_profile": (inspection.stored_tables_profile_job, inspection.STORED_TABLES_PROFILE_SQL),
     "enrich_events": (marts.enrich_events_job, marts.ENRICH_EVENTS_SQL),
     "daily_attributed_events": (marts.daily_attributed_events_job, marts.DAILY_ATTRIBUTED_EVENTS_SQL),
