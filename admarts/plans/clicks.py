@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,10 @@ def predict_clicks(train: DataFrame, later: DataFrame, traits: Sequence[str] = T
         regression,
     ]
     model = Pipeline(stages=stages).fit(train.withColumns(values).withColumn("label", F.col("clicked").cast("double")))
+    # A fitted model holds its session, which tasks cannot always be sent; a stored one does not.
+    path = work_dir(later.sparkSession, "click-model")
+    model.stages[-1].save(path)
+    model = PipelineModel([*model.stages[:-1], LogisticRegressionModel.load(path)])
     scored = model.transform(later.withColumns(values))
     return scored.select(*later.columns, vector_to_array("probability")[1].alias("click_probability"))
 

@@ -4,6 +4,8 @@ import datetime as dt
 import hashlib
 
 import numpy as np
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from admarts.operators.marts import attribute_events
 from admarts.plans import clicks, landing, reliability, samples
@@ -61,6 +63,13 @@ def test_click_probabilities_minimise_the_penalised_loss(spark):
         assert {r.click_probability for r in clicks.predict_clicks(train.where(some), asked, traits).collect()} == {probability}
 
 
+def test_clicks_are_predicted_after_a_write_was_observed(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    train = spark.createDataFrame([("x", True), ("y", False), ("y", True)], "site_id string, clicked boolean")
+    found = clicks.predict_clicks(train, train, ["site_id"]).collect()
+    assert len(found) == 3 and all(0 < r.click_probability < 1 for r in found)
+
+
 def test_clicks_belong_to_users(spark):
     kept = spark.createDataFrame([("a", MAY(1)), ("b", MAY(1)), (None, MAY(1)), ("a2", None)], "uid string, reg_date date")
     events = spark.createDataFrame([("a", "fclick"), ("a", "fclick"), ("b", "vlead"), (None, "fclick")], EVENT_SCHEMA)
