@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admarts.llm.skew import attach_groups
+from admarts.operators.skew import attach_groups
 from admarts.llm.tables import stored
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admarts.llm.skew import attach_groups
+from admarts.operators.skew import attach_groups
 from admarts.llm.tables import SPACES, stored
 
 CHUNK_PATTERN = r"(?s).{512,4096}?\p{P}|.{1,4096}"

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from admarts.llm.arrow import add_columns, gather, mix, string_bytes, word_hashes, word_spans
 from admarts.llm.components import components
 from admarts.llm.runs import repeated_keys
-from admarts.llm.skew import attach_groups
+from admarts.operators.skew import attach_groups
 from admarts.llm.tables import stored
 
 # Blocks hold about this many shingles in total, and this many sets, at most.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from admarts.llm.skew import attach_groups
+from admarts.operators.skew import attach_groups
 from admarts.llm.tables import stored
 
 # Neighbouring nodes that one climb brings together, at most.

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from admarts import preset
 from admarts.operators.clean import with_score
+from admarts.operators.skew import attach_groups
 from admarts.session import work_dir
 
 SCORE = "_quality_score"
@@ -31,6 +32,9 @@ RANK = "_dedup_rank"
 # range sort, so one huge group of identical rows spreads over partitions.
 COPY_CHUNK_ROWS = 1 << 20
 
+# The range sort gets more partitions when these would hold more rows than this.
+SORTED_ROWS = 1 << 19
+
 
 def _order_struct_fields(tie_breakers: Sequence[str]) -> list[Column]:
     """Struct fields whose ascending order is the ranking order."""
@@ -120,11 +124,18 @@ def ranked_rows(
     5. expand each chunk into its ranks.
     """
     spark = cleaned.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if min_rank > 1:
         # Most keys have one row, which needs no rank.  Keys are told apart by hash: one too many does no harm.
-        key = F.xxhash64(*keys)
-        repeated = cleaned.groupBy(key.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-        cleaned = cleaned.join(repeated, key == F.col("_hash"), "left_semi")
+        key = F.xxhash64(*keys).alias("_hash")
+        repeated = cleaned.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+        path = work_dir(spark, "repeated")
+        repeated.write.parquet(path)
+        repeated = spark.read.schema(repeated.schema).parquet(path)
+        rows = repeated.agg(F.sum("_rows")).first()[0] or 0
+        n_parts = partitions or max(n_parts, rows // SORTED_ROWS)
+        # A frequent key never comes together in one task.
+        cleaned = attach_groups(cleaned.select("*", key), repeated, "_hash", "_rows").where("_rows > 1").drop("_hash", "_rows")
     scored = with_score(cleaned, quality_columns)
     out_cols = list(columns) + [SCORE]
     collapsed = scored.groupBy(*out_cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -137,7 +148,6 @@ def ranked_rows(
         .drop("_copies")
     )
     orders = _sort_orders(keys, tie_breakers) + [F.col("_chunk").asc()]
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = (
         chunked.repartitionByRange(n_parts, *orders)
         .withColumn("_part", F.spark_partition_id())

@@ -83,3 +83,18 @@ def test_utmtr_breaks_ties_in_any_order(spark):
     for ordered in (rows, rows[::-1]):
         df = clean_impressions(spark.createDataFrame(ordered, IMPRESSION_SCHEMA))
         assert survivors(df).first()["utmtr"] == 2
+
+
+def test_rows_of_a_frequent_key_stay_spread(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(dedup, "with_score", lambda df, columns: ranked.append(df) or with_score(df, columns))
+    rows = spark.range(4000, numPartitions=4).selectExpr("if(id % 2 = 0, 'hot', concat('u', id)) AS uid", "cast(id AS string) AS model")
+    raw = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(IMPRESSION_SCHEMA[c].dataType).alias(c) for c in preset.IMPRESSION_COLUMNS])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert ranked_rows(clean_impressions(raw), min_rank=2).count() == 1999
+        per_task = ranked[0].where("uid = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r["count"] for r in per_task) == [500] * 4
