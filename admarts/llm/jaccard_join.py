@@ -17,6 +17,8 @@ Sets that share an indexed segment are compared exactly, block by block.  A
 comparison reports which sets hang together, not every pair.  Each block is
 first compared with one hub, the lower block it meets most; other blocks that
 meet are compared only where that left their sets in different components.
+Small blocks that meet the same block share a comparison, so that a large block
+is not copied for each of them.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ from admarts.llm.tables import stored
 # Blocks hold about this many shingles in total, and this many sets, at most.
 BLOCK_SHINGLES = 100_000
 BLOCK_SETS = 2_000
+# A block under this share of a full one is compared together with others.
+SMALL_BLOCK = 0.25
 
 
 @dataclass(frozen=True)
@@ -167,7 +171,7 @@ def _indexed(one_each: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _linked(rule: Rule):
-    """Within one block pair: the components that similar sets join, each with the smallest it joins."""
+    """Within one comparison: the components that similar sets join, each with the smallest it joins."""
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -203,6 +207,26 @@ def _linked(rule: Rule):
     return link
 
 
+def packed(pairs: DataFrame, loads: DataFrame) -> DataFrame:
+    """The blocks (``of``) of each comparison (``block``, ``pack``), so that every pair ``block``, ``with`` meets in one.
+
+    ``loads`` has each block's share of a full one.  The larger block of a pair
+    takes in the smaller.  Small ones are dealt into packs of about half a full
+    block; any other has a pack of its own.
+    """
+    for side in ("block", "with"):
+        pairs = pairs.join(loads.select(F.col("of").alias(side), F.struct("load", "of").alias(f"{side}_load")), side)
+    larger, smaller = (f("block_load", "with_load") for f in (F.greatest, F.least))
+    load = F.when(F.col("block") == F.col("with"), 0.0).otherwise(smaller["load"]).alias("load")
+    pairs = stored(pairs.select(larger["of"].alias("block"), smaller["of"].alias("with"), load), "loaded-pairs")
+    small = F.when(F.col("load") < SMALL_BLOCK, F.col("load"))
+    packs = F.greatest(F.ceil(2 * F.sum(small)), F.lit(1)).alias("packs")
+    hubs = stored(pairs.groupBy("block").agg(packs, F.count(F.lit(1)).alias("partners")), "packs")
+    pack = F.when(small.isNotNull(), F.pmod(F.xxhash64("with"), F.col("packs"))).otherwise(F.col("with")).alias("pack")
+    dealt = attach_groups(pairs, hubs, "block", "partners").select("block", "with", pack)
+    return dealt.select("block", "pack", F.explode(F.array("block", "with")).alias("of")).distinct()
+
+
 def similar_groups(df: DataFrame, rule: Rule = Rule(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -230,15 +254,16 @@ def similar_groups(df: DataFrame, rule: Rule = Rule(), key: str = "doc_id", text
     weight = home.groupBy("home").agg(F.count(F.lit(1)).alias("sets"), parts.alias("parts"))
     placed = attach_groups(home, stored(weight, "home-sizes"), "home", "sets")
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    placed = stored(placed.select("doc_id", block.alias("block")), "blocks")
+    placed = stored(placed.select("doc_id", "size", block.alias("block")), "blocks")
+    load = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)
+    loads = stored(placed.groupBy(F.col("block").alias("of")).agg(load.alias("load")), "loads")
 
     texts = rows.join(placed, "doc_id").dropDuplicates(["doc_id"])
     build = lambda: lambda column: [_lists(*shingle_sets(column, rule.words)).cast(pa.list_(pa.uint64())).view(pa.list_(pa.int64()))]
     contents = add_columns(texts, "text", build, "shingles array<long>", keep=["doc_id", "block"]).withColumnRenamed("block", "of")
 
     def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        members = pairs.select("block", "with", F.explode(F.array_distinct(F.array("block", "with"))).alias("of"))
-        together = members.join(sets, "of").groupBy("block", "with")
+        together = packed(pairs, loads).join(sets, "of").groupBy("block", "pack")
         return together.applyInArrow(_linked(rule), "node long, other long")
 
     met = stored(indexed.join(placed, "doc_id").select("sign", "block", "doc_id"), "meetings")

@@ -107,6 +107,17 @@ def test_many_near_copies_of_short_texts(spark):
     assert found.where("component_id <> doc_id - doc_id % 2").isEmpty()
 
 
+def test_small_blocks_share_comparisons_with_a_large_one(spark):
+    small = range(1, 1001)
+    loads = spark.createDataFrame([(500_000, 1.0), *((i, 1 / 512) for i in small)], "of long, load double")
+    pairs = spark.createDataFrame([(i, 500_000) for i in small], "block long, with long")
+    packs = collections.defaultdict(set)
+    for row in jaccard_join.packed(pairs, loads).collect():
+        packs[row.block, row.pack].add(row.of)
+    assert len(packs) <= 4 and all(500_000 in blocks for blocks in packs.values())
+    assert set().union(*packs.values()) == {500_000, *small}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 40)] + [(3, 50), (50, 51)], "node long, other long")
     got = {r.node: r.component for r in components(links).collect()}
