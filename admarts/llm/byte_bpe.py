@@ -11,6 +11,7 @@ and are worked on together; a long piece gets a tree of its own.
 from __future__ import annotations
 
 import base64
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
@@ -82,7 +83,6 @@ class Encoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.pieces: dict[str, int] = {}
         self.tokens = np.zeros(0, np.int32)
         self.first = np.zeros(0, np.int64)
         self.count = np.zeros(0, np.int64)
@@ -201,26 +201,28 @@ class Encoder:
                 coded = [self.merge_short(group[i : i + step], width) for i in range(0, len(group), step)]
             else:
                 coded = [(ids, np.array([len(ids)])) for ids in map(self.merge_long, group)]
-            self.pieces.update(zip(names, self.store(*map(np.concatenate, zip(*coded)))))
+            self.known.update(zip(map(self.chunk, names), self.store(*map(np.concatenate, zip(*coded)))))
 
     def learn(self, chunks: list[str]) -> None:
         """Encode chunks not met before.  A chunk stands for a space and itself, or, after a space, for itself alone."""
         split = [[" " + c] if c.isalpha() else self.split.findall(c[1:] if c[:1] == " " else " " + c) for c in chunks]
-        self.learn_pieces(list({p for pieces in split for p in pieces}.difference(self.pieces)))
-        whole = [(c, self.pieces[p[0]]) for c, p in zip(chunks, split) if len(p) == 1]
-        self.known.update(whole)
-        rest = [(c, [self.pieces[x] for x in p]) for c, p in zip(chunks, split) if len(p) != 1]
+        self.learn_pieces([p for p in {p for pieces in split for p in pieces} if self.chunk(p) not in self.known])
+        rest = [(c, [self.known[self.chunk(x)] for x in p]) for c, p in zip(chunks, split) if len(p) != 1]
         if rest:
             which = np.array([i for _, p in rest for i in p], np.int64)
             sizes = np.append(0, np.cumsum(self.count[which]))[np.append(0, np.cumsum([len(p) for _, p in rest]))]
             tokens = gather(self.tokens, self.first[which], self.count[which])
             self.known.update(zip((c for c, _ in rest), self.store(tokens, np.diff(sizes))))
 
+    @staticmethod
+    def chunk(piece: str) -> str:
+        """The chunk that stands for one piece of the split pattern."""
+        return piece[1:] if piece[0] == " " and " " not in piece[1:] else " " + piece
+
     def chunks(self, text: str) -> list[str]:
         """Cut a text where no piece of the split pattern crosses; between single spaces that is every space."""
         if _DOUBLE_SPACE.search(text):
-            pieces = self.split.findall(text)
-            return [p[1:] if p[0] == " " and " " not in p[1:] else " " + p for p in pieces]
+            return list(map(self.chunk, self.split.findall(text)))
         words = text.split(" ")
         words[0] = " " + words[0]
         return words
@@ -248,6 +250,13 @@ def _encoder(ranks: bytes, pattern: str) -> Encoder:
     return Encoder(ranks, pattern)
 
 
+def task_encoder(ranks: bytes, pattern: str = SPLIT_PATTERN) -> Encoder:
+    """An encoder with a memory of its own, which ends with the task; only the tables stay in the process."""
+    encoder = copy(_encoder(ranks, pattern))
+    encoder.forget()
+    return encoder
+
+
 @lru_cache(maxsize=2)
 def _decoder(ranks: bytes) -> Decoder:
     return Decoder(vocabulary(ranks))
@@ -272,7 +281,7 @@ def encode_documents(
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def prepare():
-        encoder, decoder = _encoder(ranks.value, pattern), _decoder(ranks.value)
+        encoder, decoder = task_encoder(ranks.value, pattern), _decoder(ranks.value)
 
         def encode(texts: pa.Array) -> list:
             tokens, counts = encoder.encode([t or "" for t in texts.to_pylist()])

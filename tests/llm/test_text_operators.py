@@ -160,6 +160,14 @@ def test_next_lower_id(spark):
     assert got == {i: ids[n - 1] for n, i in enumerate(ids)}
 
 
+def test_an_idle_encoder_holds_no_words():
+    ranks = byte_bpe.read_ranks(f"{TOKENIZERS}/byte_bpe_50k.tiktoken")
+    kept, used = byte_bpe.task_encoder(ranks), byte_bpe.task_encoder(ranks)
+    ids, counts = used.encode(["some words, some twice"])
+    assert counts.tolist() == [len(ids)] and used.known and not kept.known
+    assert not byte_bpe.task_encoder(ranks).known
+
+
 def test_byte_bpe_matches_reference_library_and_round_trips(docs, texts, empty):
     path = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
