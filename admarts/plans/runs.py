@@ -40,7 +40,7 @@ from admarts.operators.quality import (
     verify_columns,
     orphan_pairs,
 )
-from admarts.sources.storage import is_complete, read_parquet, replace_partitions, save_table
+from admarts.sources.storage import is_complete, read_parquet, replace_partition, replace_partitions, save_table
 
 log = logging.getLogger(__name__)
 
@@ -290,11 +290,16 @@ def run_job(
         return _counts(observed, labels)
 
     # Quality tables under process_date.
-    def quality(name: str, df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-        stamped = df.withColumn("process_date", label).select(*columns, "process_date")
-        observed = replace_partitions(
-            stamped, layout.quality(name), "process_date", labels, _per_label(labels, "process_date")
-        )
+    def quality(name: str, df: DataFrame, columns: Sequence[str], even: bool = False) -> dict[str, int]:
+        if len(labels) == 1:
+            # Rows that are not dealt out evenly yet are brought into few files by user.
+            rows = df.select(*columns) if even else df.select(*columns).hint("rebalance", "uid")
+            observed = replace_partition(rows, layout.quality(name), "process_date", labels[0], [F.count(F.lit(1)).alias(f"n:{labels[0]}")])
+        else:
+            stamped = df.withColumn("process_date", label).select(*columns, "process_date")
+            observed = replace_partitions(
+                stamped, layout.quality(name), "process_date", labels, _per_label(labels, "process_date")
+            )
         writes.tick(layout.quality(name))
         return _counts(observed, labels)
 
@@ -308,7 +313,7 @@ def run_job(
     ranked = [*preset.CLEAN_IMPRESSION_COLUMNS, SCORE, RANK]
     dup_counts, loser_counts, pair_counts, orphan_counts, *gold_counts = _together(
         lambda: quality("duplicate_impression_uids", duplicated, ["uid", "impression_count"]),
-        lambda: quality("deduplicated_impression_rows", ranked_rows(scoped, keys=scope.keys, min_rank=2), ranked),
+        lambda: quality("deduplicated_impression_rows", ranked_rows(scoped, keys=scope.keys, min_rank=2), ranked, even=True),
         lambda: quality("duplicate_event_pairs", attributed.where(F.col(COUNT) > 1), ["uid", "tag", COUNT]),
         lambda: quality("orphan_events", orphans, ["uid", "tag"]),
         *[partial(gold, mart, dimension) for mart, dimension in preset.MART_DEFINITIONS.items()],

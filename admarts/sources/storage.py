@@ -132,6 +132,15 @@ def replace_partitions(
     return result
 
 
+def replace_partition(df: DataFrame, path: str, partition_col: str, value, metrics: Sequence[Column] = ()) -> dict:
+    """Replace one partition with ``df``, whose rows all belong to it and lack ``partition_col``.
+
+    The rows go straight to the partition's folder, so no task has to bring them
+    together and sort them by partition first.
+    """
+    return save_table(df, f"{path.rstrip('/')}/{partition_col}={partition_value_text(value)}", metrics=metrics)
+
+
 def export_csv(
     spark: SparkSession,
     input_path: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admarts.plans.runs import Layout, Scope, daily_run, land_raw, run_job, stored_metrics, validate_process_date, RunStopped
-from admarts.sources.storage import export_csv, read_csv_text, read_parquet, replace_partitions
+from admarts.sources.storage import export_csv, read_csv_text, read_parquet, replace_partition, replace_partitions
 from fixture_data import frames
 
 SCHEMA = T.StructType([T.StructField("uid", T.StringType()), T.StructField("n", T.LongType()), T.StructField("process_date", T.StringType())])
@@ -23,6 +23,18 @@ def test_rerun_replaces_and_clears_owned_partition(spark, tmp_root):
     assert sorted(tuple(r) for r in read_parquet(spark, path, SCHEMA).collect()) == [("c", 5, "d1")]
 
 
+def test_one_partition_is_written_by_all_tasks(spark, tmp_root):
+    path, count = f"{tmp_root}/audit", [F.count(F.lit(1)).alias("n")]
+    replace_partitions(spark.createDataFrame([("a", 2, "d1"), ("b", 3, "d2")], SCHEMA), path, "process_date", ["d1", "d2"])
+    rows = spark.range(4000, numPartitions=4).selectExpr("concat('u', id) AS uid", "id AS n")
+    assert replace_partition(rows, path, "process_date", "d2", count) == {"n": 4000}
+    stored = spark.read.schema(SCHEMA).parquet(path)
+    per_file = stored.where("process_date = 'd2'").groupBy(F.input_file_name()).count().collect()
+    assert [r["count"] for r in per_file] == [1000] * 4
+    assert replace_partition(rows.limit(0), path, "process_date", "d2", count) == {"n": 0}
+    assert [tuple(r) for r in read_parquet(spark, path, SCHEMA).collect()] == [("a", 2, "d1")]
+
+
 def test_missing_table_reads_empty(spark, tmp_root):
     assert read_parquet(spark, f"{tmp_root}/nothing", SCHEMA).count() == 0
 
