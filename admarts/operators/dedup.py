@@ -64,12 +64,24 @@ def survivors(
     columns: Sequence[str] = preset.CLEAN_IMPRESSION_COLUMNS,
     quality_columns: Sequence[str] = preset.QUALITY_COLUMNS,
     tie_breakers: Sequence[str] = preset.TIE_BREAKERS,
+    frequent: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the single best row per key (all NULL keys form one group).
 
     Rows still tied after every tie-breaker are equal in every column, so the
     result does not depend on input order or partitioning.
+
+    Folding rows before they are shuffled sorts all that a task reads.  Only
+    frequent keys are worth that: where they are known, ``frequent`` lists
+    their values of the last key in one column, short enough to broadcast, and
+    all other rows are sorted after the shuffle, in tasks of an even size.
     """
+    if frequent is not None:
+        listed = F.broadcast(frequent.toDF("_frequent"))
+        same = F.col(keys[-1]).eqNullSafe(F.col("_frequent"))
+        parts = [cleaned.join(listed, same, "left_anti").repartition(*keys), cleaned.join(listed, same, "left_semi")]
+        rest, folded = [survivors(part, keys, columns, quality_columns, tie_breakers) for part in parts]
+        return rest.unionByName(folded)
     scored = with_score(cleaned, quality_columns)
     carried = [c for c in columns if c not in keys and c not in tie_breakers]
     best = F.min(F.struct(*_order_struct_fields(tie_breakers), *carried)).alias("_best")

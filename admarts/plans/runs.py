@@ -40,6 +40,7 @@ from admarts.operators.quality import (
     verify_columns,
     orphan_pairs,
 )
+from admarts.operators.skew import LARGE_SHARE
 from admarts.sources.storage import is_complete, read_parquet, replace_partition, replace_partitions, save_table
 
 log = logging.getLogger(__name__)
@@ -267,7 +268,8 @@ def run_job(
     label = scope.label()
 
     # Silver impressions: the survivors; read back for every later step.
-    surv = survivors(scoped, keys=scope.keys)
+    frequent = users.where(F.col("impression_count") * LARGE_SHARE > input_counts["impressions_input_rows"])
+    surv = survivors(scoped, keys=scope.keys, frequent=frequent.select(F.col("uid").alias("frequent")))
     silver_counts = _counts(
         replace_partitions(surv, layout.silver_impressions, "reg_date", owned_dates, _label_counts(scope)), labels
     )

@@ -98,3 +98,18 @@ def test_rows_of_a_frequent_key_stay_spread(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert sorted(r["count"] for r in per_task) == [500] * 4
+
+
+@pytest.mark.parametrize("keys", [("uid",), ("reg_date", "uid")])
+def test_survivors_of_known_frequent_keys(spark, monkeypatch, keys):
+    cleaned = clean_impressions(spark.createDataFrame(_feed(5, 300), IMPRESSION_SCHEMA).repartition(4))
+    want = sorted(survivors(cleaned, keys).collect(), key=str)
+    scored = []
+    monkeypatch.setattr(dedup, "with_score", lambda df, columns: scored.append(df) or with_score(df, columns))
+    for frequent in ([("hot",), (None,)], [("hot",)], []):
+        scored.clear()
+        got = survivors(cleaned, keys, frequent=spark.createDataFrame(frequent, "uid string"))
+        assert sorted(got.collect(), key=str) == want
+        # Rows of all other keys meet before they are sorted.
+        tasks = scored[0].withColumn("task", F.spark_partition_id()).groupBy(*keys).agg(F.countDistinct("task").alias("tasks"))
+        assert tasks.agg(F.max("tasks")).first()[0] == 1
