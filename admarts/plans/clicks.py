@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +53,16 @@ def predict_clicks(train: DataFrame, later: DataFrame, traits: Sequence[str] = T
         regression,
     ]
     model = Pipeline(stages=stages).fit(train.withColumns(values).withColumn("label", F.col("clicked").cast("double")))
-    # A fitted model holds its session, which tasks cannot always be sent; a stored one does not.
-    path = work_dir(later.sparkSession, "click-model")
-    model.stages[-1].save(path)
-    model = PipelineModel([*model.stages[:-1], LogisticRegressionModel.load(path)])
-    scored = model.transform(later.withColumns(values))
-    return scored.select(*later.columns, vector_to_array("probability")[1].alias("click_probability"))
+    # A fitted model holds its session, which tasks cannot always be sent: they look up its weights instead.
+    weights, at = model.stages[-1].coefficients.toArray().tolist(), 0
+    scored, score = later.withColumns(values), F.lit(model.stages[-1].intercept)
+    for name, known in zip(values, model.stages[0].labelsArray):
+        looked_up = later.sparkSession.createDataFrame(list(zip(known, weights[at:])), f"`{name}` string, `{name} weight` double")
+        scored = scored.join(F.broadcast(looked_up), name, "left")
+        score += F.coalesce(F.col(f"{name} weight"), F.lit(0.0))
+        # Each trait ends with a flag for values not seen in training.
+        at += len(known) + 1
+    return scored.select(*[F.col(f"`{c}`") for c in later.columns], (1 / (1 + F.exp(-score))).alias("click_probability"))
 
 
 def click_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,12 @@ def test_clicks_are_predicted_after_a_write_was_observed(spark):
     assert len(found) == 3 and all(0 < r.click_probability < 1 for r in found)
 
 
+def test_tasks_that_score_clicks_are_sent_no_model(spark):
+    train = spark.createDataFrame([("x", True), ("y", False), ("y", True)], "site_id string, clicked boolean")
+    plan = clicks.predict_clicks(train, train, ["site_id"])._jdf.queryExecution().toString()
+    assert "UDF" not in plan
+
+
 def test_clicks_belong_to_users(spark):
     kept = spark.createDataFrame([("a", MAY(1)), ("b", MAY(1)), (None, MAY(1)), ("a2", None)], "uid string, reg_date date")
     events = spark.createDataFrame([("a", "fclick"), ("a", "fclick"), ("b", "vlead"), (None, "fclick")], EVENT_SCHEMA)
